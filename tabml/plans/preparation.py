@@ -397,7 +397,7 @@ def block_pca(spark: SparkSession, data_dir: str, min_dummies: int = 6, ratio: f
     vc = value_count_table(rows, big)
     n_rows = rows.count()
     counts = plan.filter(F.col("feature").isin(big)).join(
-        vc.withColumnRenamed("value", "level"), ["feature", "level"], "left"
+        vc.select("feature", F.col("value").alias("level"), "n"), ["feature", "level"], "left"
     ).select("feature", "position", F.coalesce("n", F.lit(0)).alias("n")).collect()
     # the missing flag joins on a NULL level, which never matches; count it directly
     miss = {r["feature"]: r["n"] for r in vc.filter(F.col("value").isNull()).collect()}
