@@ -85,8 +85,9 @@ def train_models(
     early_stop: EarlyStop | None = None,
     track: bool = False,
     on_step: Callable[[int, np.ndarray, PassResult], None] | None = None,
+    initial: np.ndarray | None = None,
 ) -> TrainResult:
-    """Train every spec from zero weights; one gradient pass per step, plus one.
+    """Train every spec from zero weights (or ``initial``, D or D×M); one gradient pass per step, plus one.
 
     The pass after step t gives both the metrics at the updated weights and the
     gradient for step t + 1.  With ``track``, one history row per step holds the
@@ -99,6 +100,8 @@ def train_models(
     adam = np.array([s.optimizer == "adam" for s in specs])
     limit = np.array([s.steps for s in specs])
     w = np.zeros((d, m))
+    if initial is not None:
+        w = w + np.asarray(initial, dtype=float).reshape(d, -1)
     mom = np.zeros((d, m))
     vel = np.zeros((d, m))
     active = limit > 0

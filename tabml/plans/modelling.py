@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabml.functions.hashing import seeded_hash
-from tabml.functions.scores import sigmoid
+from tabml.functions.scores import f1_from, safe_ratio, sigmoid
 from tabml.operators.design import DesignRecipe, apply_design, fit_design
 from tabml.operators.evaluate import best_thresholds, score_counts, threshold_sweep
 from tabml.operators.gradient import GradientData
+from tabml.operators.linear import gradient_descent, gram, sgd, sgd_rows, solve_ridge
 from tabml.operators.sampling import holdout_parts
 from tabml.operators.trainers import EarlyStop, ModelSpec, train_accelerated, train_models
 from tabml.sources.survey import ID, labelled_rows
@@ -56,47 +56,18 @@ def _renamed(df: DataFrame, old: str, new: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Linear models from the Gram matrix
 
-def gram(design: DataFrame, names: list[str], target: str = "t") -> tuple[int, np.ndarray, np.ndarray, float]:
-    """N, XᵀX, Xᵀt and tᵀt in one aggregate (D² + D + 2 sums)."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(target) * F.col(target)).alias("tt")]
-    d = len(names)
-    for i in range(d):
-        aggs.append(F.sum(F.col(names[i]) * F.col(target)).alias(f"xt_{i}"))
-        for j in range(i, d):
-            aggs.append(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"xx_{i}_{j}"))
-    row = design.agg(*aggs).first()
-    xx = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            xx[i, j] = xx[j, i] = row[f"xx_{i}_{j}"]
-    xt = np.array([row[f"xt_{i}"] for i in range(d)])
-    return int(row["n"]), xx, xt, float(row["tt"])
-
-
-def half_mse(n: int, xx: np.ndarray, xt: np.ndarray, tt: float, w: np.ndarray) -> float:
-    """½·mean((t − Xw)²) from Gram sums: (tᵀt − 2wᵀXᵀt + wᵀXᵀXw) / 2N."""
-    return float((tt - 2.0 * w @ xt + w @ xx @ w) / (2.0 * n))
-
-
 def pm1_design(spark: SparkSession, data_dir: str) -> tuple[DesignRecipe, DataFrame]:
+    """The labelled design with target t = +1 / −1."""
     recipe, design = labelled_design(spark, data_dir)
     return recipe, design.withColumn("t", F.when(F.col("y") == 1, 1.0).otherwise(-1.0))
 
 
-def solve_ridge(n: int, xx: np.ndarray, xt: np.ndarray, lam: float) -> np.ndarray:
-    """Solve (XᵀX + 2Nλ·I) w = Xᵀt; a singular system raises."""
-    a = xx + 2.0 * n * lam * np.eye(len(xt))
-    if np.linalg.matrix_rank(a) < len(xt):
-        raise np.linalg.LinAlgError("singular normal equations")
-    return np.linalg.solve(a, xt)
-
-
 def least_squares(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
     """Normal-equation least squares (or ridge with ``lam``) on the ±1 outcome."""
     recipe, design = pm1_design(spark, data_dir)
-    n, xx, xt, tt = gram(design, recipe.names)
-    w = solve_ridge(n, xx, xt, lam)
-    return weight_table(spark, recipe.names, w, loss=half_mse(n, xx, xt, tt, w))
+    g = gram(design, recipe.names, "t")
+    w = solve_ridge(g, lam)
+    return weight_table(spark, recipe.names, w, loss=g.half_mse(w))
 
 
 def ridge(spark: SparkSession, data_dir: str, lam: float = 1e-4) -> DataFrame:
@@ -108,27 +79,24 @@ def linear_gd(spark: SparkSession, data_dir: str, steps: int = 100, gamma: float
     """Full-batch descent on ½·mean squared error.  The gradient −Xᵀ(t − Xw)/N
     is (XᵀXw − Xᵀt)/N, so every step uses the one Gram aggregate."""
     recipe, design = pm1_design(spark, data_dir)
-    n, xx, xt, tt = gram(design, recipe.names)
-    w = np.zeros(len(recipe.names))
-    for _ in range(steps):
-        w = w - gamma * (xx @ w - xt) / n
-    return weight_table(spark, recipe.names, w, loss=half_mse(n, xx, xt, tt, w))
+    g = gram(design, recipe.names, "t")
+    w = gradient_descent(g, np.zeros(len(recipe.names)), steps, gamma)
+    return weight_table(spark, recipe.names, w, loss=g.half_mse(w))
 
 
 def mse_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """½·mean(e²) and gradient −Xᵀe/N at the fixed start weights."""
     recipe, design = pm1_design(spark, data_dir)
-    n, xx, xt, tt = gram(design, recipe.names)
+    g = gram(design, recipe.names, "t")
     w = np.array([W0_LEAD] + [W0_REST] * (len(recipe.names) - 1))
-    grad = (xx @ w - xt) / n
-    return _renamed(weight_table(spark, recipe.names, grad, loss=half_mse(n, xx, xt, tt, w)), "weight", "gradient")
+    return _renamed(weight_table(spark, recipe.names, g.mse_gradient(w), loss=g.half_mse(w)), "weight", "gradient")
 
 
 def regressor_as_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares weights judged as a classifier: mse (no ½) and F1 of Xw ≥ 0."""
     recipe, design = pm1_design(spark, data_dir)
-    n, xx, xt, tt = gram(design, recipe.names)
-    w = solve_ridge(n, xx, xt, 0.0)
+    g = gram(design, recipe.names, "t")
+    w = solve_ridge(g, 0.0)
     z = sum(F.col(c) * F.lit(float(wi)) for c, wi in zip(recipe.names, w))
     pos = F.col("t") > 0
     pred = z >= 0
@@ -138,36 +106,19 @@ def regressor_as_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((~pos & pred).cast("long")).alias("fp"),
         F.sum((pos & ~pred).cast("long")).alias("fn"),
     )
-    p = F.when(F.col("tp") + F.col("fp") == 0, 0.0).otherwise(F.col("tp") / (F.col("tp") + F.col("fp")))
-    r = F.when(F.col("tp") + F.col("fn") == 0, 0.0).otherwise(F.col("tp") / (F.col("tp") + F.col("fn")))
-    f1 = F.when(p + r == 0, 0.0).otherwise(2 * p * r / (p + r))
-    return row.select(F.col("mse").cast("double"), f1.cast("double").alias("f1"))
+    p = safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    r = safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    return row.select(F.col("mse").cast("double"), f1_from(p, r).cast("double").alias("f1"))
 
 
 def linear_sgd(spark: SparkSession, data_dir: str, steps: int = 1000, gamma: float = 0.01,
                seed: int = 42) -> DataFrame:
-    """Stochastic descent on squared error, one hash-chosen row per step.
-
-    Step s uses the row with the smallest md5('<seed>:<s>:<id>') prefix (ties to
-    the smaller id).  The choice of all steps is one distributed aggregate:
-    every row proposes itself for each step, and a partial ``min_by`` per step
-    keeps the shuffle at partitions × steps rows.  Only the chosen rows, one
-    per step, reach the driver for the sequential updates.
-    """
+    """Stochastic descent on squared error, one hash-chosen row per step (rows may repeat)."""
     recipe, design = pm1_design(spark, data_dir)
-    names = recipe.names
-    per_step = design.select(
-        F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("s"), ID, "t", *names
-    ).withColumn("_h", seeded_hash(F.concat_ws(":", F.col("s").cast("string"), F.col(ID).cast("string")), seed))
-    chosen = per_step.groupBy("s").agg(
-        F.min_by(F.struct("t", *names), F.struct("_h", ID)).alias("r")
-    ).orderBy("s").collect()
-    w = np.zeros(len(names))
-    for row in chosen:
-        x = np.array([row["r"][c] for c in names], dtype=float)
-        w = w + gamma * x * (row["r"]["t"] - x @ w)
-    n, xx, xt, tt = gram(design, names)
-    return weight_table(spark, names, w, loss=half_mse(n, xx, xt, tt, w))
+    picks = sgd_rows(design, recipe.names, "t", ID, steps, seed)
+    w = sgd(picks, np.zeros(len(recipe.names)), gamma)
+    g = gram(design, recipe.names, "t")
+    return weight_table(spark, recipe.names, w, loss=g.half_mse(w))
 
 
 # --------------------------------------------------------------------------

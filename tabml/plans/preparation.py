@@ -83,7 +83,7 @@ def holdout_split(spark: SparkSession, data_dir: str, share: float = 0.2, seed:
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Labelled rows with a stratified fold 0..k-1."""
-    return stratified_folds(labelled_rows(spark, data_dir).select(ID, "y"), "y", k, seed)
+    return stratified_folds(labelled_rows(spark, data_dir).select(ID, "y"), "y", k, seed).select(ID, "y", "fold")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
