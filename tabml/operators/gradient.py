@@ -4,9 +4,9 @@ Iterative trainers keep rows on the executors and ship only weights to them.
 Every step is one Spark job: each partition scores its rows under all M
 models at once (a D×M weight matrix), and returns the partial sums the update
 rules need — class-split gradients, losses and confusion counts, split into
-each model's training and validation rows.  The driver adds the per-partition
-vectors (partitions × O(D·M) numbers, independent of the row count) and
-applies the update.  A whole grid search or k-fold run therefore costs one
+each model's training and validation rows.  The partial vectors (O(D·M)
+numbers each, independent of the row count) are added in a tree, and the
+driver applies the update.  A whole grid search or k-fold run therefore costs one
 scan per step, not one per model.
 
 Rows are first compressed: identical design rows (with the same label and
@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 Z_CLIP = 30.0
 LOG_EPS = 1e-12
+# Beyond this many partitions the partial sums are added in a two-level tree.
+TREE_ABOVE = 64
 
 # Order of the per-model scalar sums in a pass result.
 _SCALARS = [
@@ -76,59 +78,77 @@ class PassResult:
         return self.s["loss_v"] / np.maximum(self.s["nv"], 1.0)
 
 
-def _pass_fn(features: list[str], w: np.ndarray, holdout: np.ndarray):
+def partial_sums(x: np.ndarray, y: np.ndarray, c: np.ndarray, g: np.ndarray, w: np.ndarray,
+                 holdout: np.ndarray) -> np.ndarray:
+    """The flat pass sums of one block of rows under weights w (D×M)."""
     d, m = w.shape
+    t = (g[:, None] != holdout[None, :]).astype(float)
+    v = 1.0 - t
+    z = x @ w
+    p = 1.0 / (1.0 + np.exp(-np.clip(z, -Z_CLIP, Z_CLIP)))
+    yy = y[:, None]
+    ct = c[:, None] * t
+    cv = c[:, None] * v
+    r = p - yy
+    g1 = x.T @ (r * ct * yy)
+    g0 = x.T @ (r * ct * (1.0 - yy))
+    ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
+    sp = np.logaddexp(0.0, z) - yy * z
+    pred = (p >= 0.5).astype(float)
+    acc = np.stack(
+        [
+            (ct * yy).sum(0),
+            (ct * (1.0 - yy)).sum(0),
+            (ct * ce).sum(0),
+            (cv * ce).sum(0),
+            cv.sum(0),
+            (ct * sp).sum(0),
+            (cv * sp).sum(0),
+            (ct * yy * pred).sum(0),
+            (ct * (1.0 - yy) * pred).sum(0),
+            (ct * yy * (1.0 - pred)).sum(0),
+            (cv * yy * pred).sum(0),
+            (cv * (1.0 - yy) * pred).sum(0),
+            (cv * yy * (1.0 - pred)).sum(0),
+            (cv * yy).sum(0),
+        ]
+    )
+    return np.concatenate([g1.ravel(), g0.ravel(), acc.ravel()])
+
+
+def _block_fn(features: list[str]):
+    """Arrow batches of (features…, y, g, n) → one float64 matrix per batch, as bytes."""
+    cols = [*features, "y", "g", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        g1 = np.zeros((d, m))
-        g0 = np.zeros((d, m))
-        acc = np.zeros((len(_SCALARS), m))
         for b in batches:
             if b.num_rows == 0:
                 continue
-            x = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in features]).astype(float)
-            y = b.column("y").to_numpy(zero_copy_only=False).astype(float)
-            c = b.column("n").to_numpy(zero_copy_only=False).astype(float)
-            g = b.column("g").to_numpy(zero_copy_only=False)
-            t = (g[:, None] != holdout[None, :]).astype(float)
-            v = 1.0 - t
-            z = x @ w
-            p = 1.0 / (1.0 + np.exp(-np.clip(z, -Z_CLIP, Z_CLIP)))
-            yy = y[:, None]
-            ct = c[:, None] * t
-            cv = c[:, None] * v
-            r = p - yy
-            g1 += x.T @ (r * ct * yy)
-            g0 += x.T @ (r * ct * (1.0 - yy))
-            ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
-            sp = np.logaddexp(0.0, z) - yy * z
-            pred = (p >= 0.5).astype(float)
-            acc += np.stack(
-                [
-                    (ct * yy).sum(0),
-                    (ct * (1.0 - yy)).sum(0),
-                    (ct * ce).sum(0),
-                    (cv * ce).sum(0),
-                    cv.sum(0),
-                    (ct * sp).sum(0),
-                    (cv * sp).sum(0),
-                    (ct * yy * pred).sum(0),
-                    (ct * (1.0 - yy) * pred).sum(0),
-                    (ct * yy * (1.0 - pred)).sum(0),
-                    (cv * yy * pred).sum(0),
-                    (cv * (1.0 - yy) * pred).sum(0),
-                    (cv * yy * (1.0 - pred)).sum(0),
-                    (cv * yy).sum(0),
-                ]
-            )
-        flat = np.concatenate([g1.ravel(), g0.ravel(), acc.ravel()])
-        yield pa.RecordBatch.from_pydict({"s": pa.array([flat.tolist()], pa.list_(pa.float64()))})
+            mat = np.column_stack([b.column(c).to_numpy(zero_copy_only=False).astype(float) for c in cols])
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([b.num_rows], pa.int64()),
+                                              "block": pa.array([mat.tobytes()], pa.binary())})
+
+    return run
+
+
+def _block_sums(d: int, w: np.ndarray, holdout: np.ndarray):
+    def run(mat: np.ndarray) -> np.ndarray:
+        return partial_sums(mat[:, :d], mat[:, d], mat[:, d + 2], mat[:, d + 1].astype(np.int64), w, holdout)
 
     return run
 
 
 class GradientData:
-    """A persisted, compressed design table: feature columns, y, group g, multiplicity n."""
+    """A compressed design table: feature columns, y, group g, multiplicity n.
+
+    ``rows`` is the compressed DataFrame.  For the gradient passes the same
+    rows are also held as an RDD of dense float64 blocks (one per Arrow batch),
+    cached and cut from its lineage with a reliable checkpoint when the session
+    names a checkpoint folder, so a lost executor costs a re-read of the
+    checkpoint rather than a re-scan of the survey.  Each pass maps the blocks
+    to partial sums and adds them with ``treeReduce``: the per-step cost is one
+    light job over cached blocks, as in MLlib's own iterative solvers.
+    """
 
     def __init__(self, rows: DataFrame, features: list[str], label: str = "y", group: str | None = None,
                  compress: bool = True):
@@ -141,6 +161,14 @@ class GradientData:
         else:
             base = base.withColumn("n", F.lit(1.0))
         self.rows = base.persist(StorageLevel.MEMORY_AND_DISK)
+        width = len(self.features) + 3
+        blocks = self.rows.mapInArrow(_block_fn(self.features), "rows long, block binary").rdd.map(
+            lambda r: np.frombuffer(r["block"], dtype=np.float64).reshape(r["rows"], width)
+        )
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.blocks.context.getCheckpointDir():
+            self.blocks.checkpoint()
+        self.blocks.count()
         self.passes = 0
 
     def run(self, w: np.ndarray, holdout: np.ndarray) -> PassResult:
@@ -150,10 +178,12 @@ class GradientData:
             w = w[:, None]
         holdout = np.asarray(holdout, dtype=np.int64)
         d, m = w.shape
-        parts = self.rows.mapInArrow(_pass_fn(self.features, w, holdout), "s array<double>").collect()
-        total = np.zeros(2 * d * m + len(_SCALARS) * m)
-        for row in parts:
-            total += np.asarray(row["s"], dtype=float)
+        size = 2 * d * m + len(_SCALARS) * m
+        sums = self.blocks.map(_block_sums(d, w, holdout))
+        if self.blocks.getNumPartitions() > TREE_ABOVE:
+            total = sums.treeAggregate(np.zeros(size), np.add, np.add, depth=2)
+        else:
+            total = sums.aggregate(np.zeros(size), np.add, np.add)
         self.passes += 1
         g1 = total[: d * m].reshape(d, m)
         g0 = total[d * m : 2 * d * m].reshape(d, m)
@@ -161,4 +191,5 @@ class GradientData:
         return PassResult(g1, g0, {k: acc[i] for i, k in enumerate(_SCALARS)})
 
     def release(self) -> None:
+        self.blocks.unpersist()
         self.rows.unpersist()
