@@ -274,16 +274,20 @@ def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("split", ID, "feature", "value", score.alias("score"))
 
 
-def one_hot_plan(rows: DataFrame, feats: list[str], cap: int = 2000) -> DataFrame:
+def one_hot_plan(rows: DataFrame, feats: list[str], cap: int = 2000, encode: list[str] | None = None) -> DataFrame:
     """``(feature, level, position)``: dummies per encoded nominal feature, raw ones at position 0.
 
+    ``encode`` names the features to encode instead of the nominal ones.
+
     Levels are ordered by falling train count (ties to the smaller value), the
     commonest dropped, then one missing flag (level NULL).  Features are walked
     in table order and encoded while the running dummy count stays within the cap.
     """
     vc = value_count_table(rows, feats)
     kinds = feature_kinds(vc)
-    nominal = kinds.filter(F.col("kind") == "nominal").select("feature", "position", "n_levels").collect()
+    chosen = kinds.filter(F.col("feature").isin(encode)) if encode is not None else kinds.filter(
+        F.col("kind") == "nominal")
+    nominal = chosen.select("feature", "position", "n_levels").collect()
     nominal.sort(key=lambda r: r["position"])
     total, encoded, raw = 0, [], []
     for r in nominal:
@@ -499,7 +503,7 @@ __all__ = [
     "stratified_kfold", "class_weights", "recode_sentinels", "soft_clean", "normalize_units",
     "drop_low_validity", "drop_sparse_at_scoring", "missing_indicators", "impute", "encode_ordinal",
     "one_hot", "pca", "block_pca", "standardize", "prune_correlated", "poly_unsupervised",
-    "guess_column_roles",
+    "guess_column_roles", "poly_supervised",
 ]
 
 
@@ -582,3 +586,74 @@ def guess_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
         out.append((role, win))
     data = [(role, w[0] if w else None, w[1] if w else None) for role, w in out]
     return spark.createDataFrame(data, "role string, feature string, score double")
+
+
+# --------------------------------------------------------------------------
+# Label-scored polynomial terms
+
+def _standardized_inputs(rows: DataFrame, base: DataFrame, feats: list[str]):
+    """Continuous answers filled as ``impute`` fills them and z-scored, plus the
+    PCA block's component scores: two lists of (name, expression)."""
+    cont = _continuous(base, feats)
+    fills = {r["feature"]: r["fill"] for r in impute_recipe(base, feats).collect()}
+    st = {r["feature"]: r for r in column_stats(base, cont).collect()} if cont else {}
+    group_a = []
+    for c in cont:
+        mu, sd = st[c]["mean"], st[c]["std"]
+        if mu is None or not sd:
+            continue
+        x = F.coalesce(nan_to_null(c), F.lit(float(fills[c])))
+        group_a.append((c, (x - F.lit(float(mu))) / F.lit(float(sd))))
+    mu_p, ev, _, _, load = pca_fit(base, PCA_BLOCK, 0.97)
+    group_b = []
+    for k in range(load.shape[1]):
+        score = sum((F.coalesce(nan_to_null(c), F.lit(mu_p[c])) - F.lit(mu_p[c])) * F.lit(float(load[i, k]))
+                    for i, c in enumerate(PCA_BLOCK))
+        group_b.append((f"pca_{k + 1}", score / F.lit(float(np.sqrt(ev[k])) if ev[k] > 0 else 1.0)))
+    return group_a, group_b
+
+
+def poly_supervised_plan(rows: DataFrame, base: DataFrame, feats: list[str], top_k_pairs: int = 256,
+                         min_abs_corr: float = 0.0) -> list[tuple]:
+    """Squares of every input and products within and across the two groups,
+    scored by |r(term, y)|·N/(N − 1) (0 for a constant term) in one aggregate.
+    Keeps terms scoring at least ``min_abs_corr``; only products are capped, to
+    the ``top_k_pairs`` best.  Squares come first by score, then products in
+    candidate order."""
+    group_a, group_b = _standardized_inputs(rows, base, feats)
+    inputs = group_a + group_b
+    named = rows.select(F.col("y").cast("double").alias("y"), *[e.alias(n) for n, e in inputs])
+    names = [n for n, _ in inputs]
+    squares = [(n, n) for n in names]
+    products = [(names[i], names[j]) for i in range(len(names)) for j in range(i + 1, len(names))]
+    cands = squares + products
+    y = F.col("y")
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
+    for k, (a, b) in enumerate(cands):
+        t = F.col(a) * F.col(b)
+        aggs += [F.sum(t).alias(f"s{k}"), F.sum(t * t).alias(f"q{k}"), F.sum(t * y).alias(f"c{k}")]
+    r = named.agg(*aggs).first()
+    n = float(r["n"])
+    vy = r["syy"] - r["sy"] ** 2 / n
+    scores = []
+    for k in range(len(cands)):
+        vt = r[f"q{k}"] - r[f"s{k}"] ** 2 / n
+        cov = r[f"c{k}"] - r[f"s{k}"] * r["sy"] / n
+        ok = vt > 1e-12 * max(r[f"q{k}"], 1e-300) and vy > 0
+        scores.append(abs(cov / np.sqrt(vt * vy)) * n / (n - 1) if ok else 0.0)
+    sq = [(a, b, "square", s) for (a, b), s in zip(squares, scores[: len(squares)]) if s >= min_abs_corr]
+    sq.sort(key=lambda t: -t[3])
+    pr_scored = [(i, a, b, s) for i, ((a, b), s) in enumerate(zip(products, scores[len(squares):]))
+                 if s >= min_abs_corr]
+    best = sorted(pr_scored, key=lambda t: (-t[3], t[0]))[:top_k_pairs]
+    pr = [(a, b, "product", s) for _, a, b, s in sorted(best)]
+    return sq + pr
+
+
+def poly_supervised(spark: SparkSession, data_dir: str, top_k_pairs: int = 256, min_abs_corr: float = 0.0) -> DataFrame:
+    """Degree-two terms of the continuous answers and PCA scores chosen by their label score."""
+    rows = labelled_rows(spark, data_dir)
+    base = train_rows(spark, data_dir, keep_nan=True)
+    terms = poly_supervised_plan(rows, base, answer_columns(base), top_k_pairs, min_abs_corr)
+    return spark.createDataFrame([(i + 1, a, b, k, float(s)) for i, (a, b, k, s) in enumerate(terms)],
+                                 "position int, a string, b string, kind string, score double")

@@ -391,3 +391,103 @@ def tune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Data
     """Rank the valid tuning candidates by mean CV F1; the winner is refitted and stored."""
     ranking, *_ = tune_candidates(spark, data_dir, out_dir or new_work_path(spark, "tuned-model"))
     return ranking
+
+
+# --------------------------------------------------------------------------
+# Sweeps of every trainer family
+
+SWEEP_GAMMAS = tuple(10 ** (-3 + 0.75 * k) for k in range(5))
+SWEEP_LAMBDAS = tuple(10 ** (-8 + 0.75 * k) for k in range(5))
+RIDGE_LAMBDAS = tuple(10 ** (-10 + 2.0 * k) for k in range(5))
+LEAST_SQUARES_LAMBDA = 1e-10
+
+
+def _geo_mean(values) -> float:
+    return float(np.exp(np.mean(np.log(values))))
+
+
+def _fold_grams(data: GradientData, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per-fold N, XᵀX and Xᵀt (t = ±1) in one aggregate grouped by fold."""
+    cols = data.features
+    t = F.when(F.col("y") == 1, 1.0).otherwise(-1.0)
+    c = F.col("n")
+    aggs = [F.sum(c).alias("_n")]
+    for i, a in enumerate(cols):
+        aggs.append(F.sum(c * F.col(a) * t).alias(f"xt_{i}"))
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(c * F.col(a) * F.col(cols[j])).alias(f"xx_{i}_{j}"))
+    rows = {r["g"]: r for r in data.rows.groupBy("g").agg(*aggs).collect()}
+    d = len(cols)
+    n = np.zeros(k)
+    xx = np.zeros((k, d, d))
+    xt = np.zeros((k, d))
+    for f in range(k):
+        r = rows.get(f)
+        if r is None:
+            continue
+        n[f] = r["_n"]
+        for i in range(d):
+            xt[f, i] = r[f"xt_{i}"]
+            for j in range(i, d):
+                xx[f, i, j] = xx[f, j, i] = r[f"xx_{i}_{j}"]
+    return n, xx, xt
+
+
+def _linear_fold_weights(data: GradientData, settings: list[tuple[str, float]], k: int, steps: int) -> np.ndarray:
+    """Weights (D, S·k) of ridge (λ) or squared-error descent (γ) fits, each on the other k − 1 folds."""
+    n, xx, xt = _fold_grams(data, k)
+    d = len(data.features)
+    out = np.zeros((d, len(settings) * k))
+    for s, (kind, value) in enumerate(settings):
+        for f in range(k):
+            nt, at, bt = n.sum() - n[f], xx.sum(0) - xx[f], xt.sum(0) - xt[f]
+            if kind == "ridge":
+                w = np.linalg.solve(at + 2.0 * nt * value * np.eye(d), bt)
+            else:
+                w = np.zeros(d)
+                for _ in range(steps):
+                    w = w - value * (at @ w - bt) / nt
+            out[:, s * k + f] = w
+    return out
+
+
+def model_sweep(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
+    """Mean CV F1 against γ or λ for each trainer family, and each family's best setting.
+
+    Linear families (least squares, ridge, squared-error descent) are fitted
+    from per-fold Gram matrices and judged by the F1 of Xw ≥ 0; logistic
+    families (plain and L2, class-weighted) train together in one batched run
+    and are judged by F1 at each fold's own best threshold.  The swept
+    parameter runs over a log grid; the other sits at its range's geometric mean.
+    """
+    _, data = fold_data(spark, data_dir)
+    lin = ([("least_squares", "lambda_", "ridge", LEAST_SQUARES_LAMBDA)]
+           + [("ridge", "lambda_", "ridge", lam) for lam in RIDGE_LAMBDAS]
+           + [("linear_gd", "gamma", "gd", g) for g in SWEEP_GAMMAS])
+    w_lin = _linear_fold_weights(data, [(kind, v) for _, _, kind, v in lin], K, steps)
+    lin_scores = fold_scores(data.rows, data.features, w_lin, len(lin), K)
+    pred = (F.col("p") >= 0.5).cast("int")
+    lin_f1 = confusion_counts(lin_scores, ["cand", "fold"], pred, n="n").select("cand", "fold", *metric_columns())
+    g_mid, l_mid = _geo_mean(SWEEP_GAMMAS), _geo_mean(SWEEP_LAMBDAS)
+    logi = ([("logistic_gd", "gamma", Candidate(0.0, g, steps, balanced=True)) for g in SWEEP_GAMMAS]
+            + [("logistic_l2", "gamma", Candidate(l_mid, g, steps, balanced=True)) for g in SWEEP_GAMMAS]
+            + [("logistic_l2", "lambda_", Candidate(lam, g_mid, steps, balanced=True)) for lam in SWEEP_LAMBDAS])
+    out = train_candidates(data, [c for _, _, c in logi])
+    log_scores = fold_scores(data.rows, data.features, out.weights, len(logi), K)
+    log_f1 = own_threshold_f1(log_scores, ["cand", "fold"])
+    lin_rows = lin_f1.groupBy("cand").agg(F.avg("f1").alias("f1")).collect()
+    log_rows = log_f1.groupBy("cand").agg(F.avg("f1").alias("f1")).collect()
+    data.release()
+    rows = [(lin[r["cand"]][0], lin[r["cand"]][1], float(lin[r["cand"]][3]), float(r["f1"])) for r in lin_rows]
+    rows += [(logi[r["cand"]][0], logi[r["cand"]][1],
+              float(logi[r["cand"]][2].gamma if logi[r["cand"]][1] == "gamma" else logi[r["cand"]][2].lam),
+              float(r["f1"])) for r in log_rows]
+    best = {}
+    for fam, param, value, f1 in rows:
+        key = (fam, param)
+        if key not in best or (f1, -value) > (best[key][1], -best[key][0]):
+            best[key] = (value, f1)
+    data_rows = [(fam, param, value, f1, best[(fam, param)][0] == value) for fam, param, value, f1 in rows]
+    return spark.createDataFrame(
+        sorted(data_rows), "family string, param string, value double, mean_f1 double, best boolean"
+    )

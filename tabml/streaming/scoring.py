@@ -25,7 +25,8 @@ def scored_stream(spark: SparkSession, source: str, schema, data_dir: str,
         reader = reader.option("pathGlobFilter", name_glob)
     stream = reader.parquet(source)
     m = best_model(spark, data_dir, [f.name for f in schema.fields])
-    return stream.select(ID, m.probability().alias("probability"), m.prediction().cast("int").alias("prediction"))
+    scored = stream.select(ID, m.probability().alias("probability"))
+    return scored.select(ID, "probability", m.prediction(F.col("probability")).cast("int").alias("prediction"))
 
 
 def run_until_caught_up(scored: DataFrame, sink: str, checkpoint: str, timeout_s: float | None = None) -> None:
