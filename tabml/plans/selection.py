@@ -209,7 +209,12 @@ def random_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cached_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cached summary per (gamma, lambda_, max_iters, n_folds) with the number of runs."""
-    cache = read_table(spark, data_dir, CACHE)
+    return latest_cells(read_table(spark, data_dir, CACHE))
+
+
+def latest_cells(cache: DataFrame) -> DataFrame:
+    """Per (gamma, lambda_, max_iters, n_folds): the latest run (ties to higher val_mean, then
+    train_mean) and the number of runs, from a results-cache table."""
     keys = ["gamma", "lambda_", "max_iters", "n_folds"]
     vals = ["train_mean", "train_std", "val_mean", "val_std", "run_at"]
     latest = F.max_by(F.struct(*vals), F.struct("run_at", "val_mean", "train_mean")).alias("r")
@@ -244,7 +249,7 @@ def train_val_grid(spark: SparkSession, data_dir: str, steps: int = STEPS,
     cells) is written as a new table version to ``cache_out``.
     """
     cells = [(g, lam) for g in grid_gammas() for lam in grid_lambdas()]
-    cached = cached_cells(spark, data_dir).filter((F.col("max_iters") == steps) & (F.col("n_folds") == K))
+    cached = final_cells(read_table(spark, data_dir, CACHE), steps)
     have = {(r["gamma"], r["lambda_"]): r for r in cached.collect()}
     todo = [c for c in cells if c not in have]
     computed = {}
@@ -271,6 +276,8 @@ def train_val_grid(spark: SparkSession, data_dir: str, steps: int = STEPS,
                           ["gamma", "lambda_"])
         upsert_cache(read_table(spark, data_dir, CACHE), new, steps, K,
                      cache_out or new_work_path(spark, CACHE))
+    elif cache_out:
+        read_table(spark, data_dir, CACHE).write.mode("overwrite").parquet(cache_out)
     return result
 
 
@@ -287,13 +294,19 @@ def upsert_cache(cache: DataFrame, new: DataFrame, steps: int, n_folds: int, pat
     return cache.sparkSession.read.parquet(path)
 
 
-def _final_cells(spark: SparkSession, data_dir: str, steps: int = STEPS, n_folds: int = K) -> DataFrame:
-    return cached_cells(spark, data_dir).filter((F.col("max_iters") == steps) & (F.col("n_folds") == n_folds))
+def final_cells(cache: DataFrame, steps: int = STEPS, n_folds: int = K) -> DataFrame:
+    """The latest cached cells of one run setting."""
+    return latest_cells(cache).filter((F.col("max_iters") == steps) & (F.col("n_folds") == n_folds))
 
 
 def select_by_gap(spark: SparkSession, data_dir: str, max_gap: float = 0.01) -> DataFrame:
     """The best validation F1 among cells with train − validation gap ≤ max_gap, else the best penalized score."""
-    cells = _final_cells(spark, data_dir).withColumn("gap", F.col("train_mean") - F.col("val_mean"))
+    return pick_by_gap(final_cells(read_table(spark, data_dir, CACHE)), max_gap)
+
+
+def pick_by_gap(cells: DataFrame, max_gap: float = 0.01) -> DataFrame:
+    """The gap rule on a table of cells (gamma, lambda_, train_mean, val_mean, …)."""
+    cells = cells.withColumn("gap", F.col("train_mean") - F.col("val_mean"))
     any_small = cells.filter(F.col("gap") <= max_gap).limit(1).count() > 0
     if any_small:
         pick = cells.filter(F.col("gap") <= max_gap).withColumn("_key", F.col("val_mean"))
@@ -307,7 +320,12 @@ def select_by_gap(spark: SparkSession, data_dir: str, max_gap: float = 0.01) ->
 
 def select_one_se(spark: SparkSession, data_dir: str, n_folds: int = K) -> DataFrame:
     """One-standard-error rule: the largest λ whose best cell is within one SE of the overall best."""
-    cells = _final_cells(spark, data_dir)
+    return pick_one_se(final_cells(read_table(spark, data_dir, CACHE), n_folds=n_folds), n_folds)
+
+
+def pick_one_se(cells: DataFrame, n_folds: int = K) -> DataFrame:
+    """The one-standard-error rule on a table of cells (gamma, lambda_, val_mean, val_std, …)."""
+    spark = cells.sparkSession
     per_lam = cells.withColumn(
         "_r", F.row_number().over(Window.partitionBy("lambda_").orderBy(F.col("val_mean").desc(), "gamma"))
     ).filter(F.col("_r") == 1)
