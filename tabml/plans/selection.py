@@ -32,6 +32,7 @@ from tabml.operators.gradient import GradientData
 from tabml.operators.sampling import stratified_folds
 from tabml.operators.trainers import ModelSpec, train_models
 from tabml.plans.modelling import GAMMA, LAMBDA, STEPS, labelled_design
+from tabml.sources.outputs import save
 from tabml.sources.stored import new_work_path
 from tabml.sources.survey import ID, read_table, test_rows
 
@@ -277,7 +278,7 @@ def train_val_grid(spark: SparkSession, data_dir: str, steps: int = STEPS,
         upsert_cache(read_table(spark, data_dir, CACHE), new, steps, K,
                      cache_out or new_work_path(spark, CACHE))
     elif cache_out:
-        read_table(spark, data_dir, CACHE).write.mode("overwrite").parquet(cache_out)
+        save(read_table(spark, data_dir, CACHE).write, cache_out)
     return result
 
 
@@ -290,7 +291,7 @@ def upsert_cache(cache: DataFrame, new: DataFrame, steps: int, n_folds: int, pat
     )
     kept = cache.select(*fresh.columns).join(fresh.select(*keys), keys, "left_anti")
     merged = kept.unionByName(fresh)
-    merged.write.mode("overwrite").parquet(path)
+    save(merged.write, path)
     return cache.sparkSession.read.parquet(path)
 
 
@@ -388,21 +389,24 @@ def tune_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def store_model(spark: SparkSession, out_dir: str, recipe, weights: np.ndarray, settings: dict,
                 rejected: list) -> None:
     """Write the chosen model (settings, design recipe and weights) and the rejected candidates."""
-    spark.createDataFrame(
+    model = spark.createDataFrame(
         [(int(settings["candidate_id"]), float(settings["lambda_"]), float(settings["gamma"]),
           float(settings["threshold"]), settings["optimizer"] == "adam", settings["schedule"],
           float(settings["cv_f1"]))],
         "candidate_id bigint, lambda_ double, gamma double, threshold double, adam boolean, schedule string, "
         "cv_f1 double",
-    ).withColumn("created_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{out_dir}/model")
+    ).withColumn("created_at", F.current_timestamp())
+    save(model.write, f"{out_dir}/model")
     terms = [("bias", None, None, None, float(weights[0]))] + [
         (a, float(f), float(c), float(s), float(w))
         for a, f, c, s, w in zip(recipe.answers, recipe.fill, recipe.center, recipe.scale, weights[1:])
     ]
-    spark.createDataFrame(terms, "feature string, fill_value double, center double, scale double, weight double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/weights")
-    spark.createDataFrame([(int(r["candidate_id"]), r["rejected"]) for r in rejected],
-                          "candidate_id bigint, reason string").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    weights_df = spark.createDataFrame(terms, "feature string, fill_value double, center double, scale double, "
+                                                "weight double")
+    save(weights_df.write, f"{out_dir}/weights")
+    rejected_df = spark.createDataFrame([(int(r["candidate_id"]), r["rejected"]) for r in rejected],
+                                        "candidate_id bigint, reason string")
+    save(rejected_df.write, f"{out_dir}/rejected")
 
 
 def tune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
