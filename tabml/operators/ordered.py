@@ -35,7 +35,7 @@ def running_totals(
     order_cols: list[str],
     sum_cols: list[str],
     descending: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     ordering: list[Column] | None = None,
     bucket_key: Column | None = None,
 ) -> DataFrame:
@@ -58,7 +58,7 @@ def running_totals(
     work = df if group_cols else df.withColumn("_grp", F.lit(0))
     work = work.withColumn("_key", key)
 
-    buckets = _bucket_count(work, gcols, rows_per_bucket)
+    buckets = _bucket_count(work, gcols, rows_per_bucket or ROWS_PER_BUCKET)
     if buckets == 1:
         work = work.withColumn("_bucket", F.lit(0))
     else:
