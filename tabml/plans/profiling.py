@@ -341,5 +341,59 @@ __all__ = [
     "missingness_map", "cardinality_profile", "approx_cardinality_profile", "approx_quantiles",
     "histograms", "variance_profile", "correlation_matrix", "correlated_pairs",
     "correlation_distribution", "target_correlation", "infer_feature_types", "classify_by_dtype",
-    "survey_quality_report",
+    "survey_quality_report", "train_test_drift",
 ]
+
+
+DRIFT_BINS = 10
+DRIFT_EPS = 1e-6
+
+
+def train_test_drift(spark: SparkSession, data_dir: str, bins: int = DRIFT_BINS) -> DataFrame:
+    """How far the interviews to score drift from the training interviews, per answer.
+
+    Per answer: missing share and mean in each table, and the population
+    stability index Σ (q − p)·ln(q / p) over ``bins`` equal-width bins of the
+    training range (test values outside it fall in the end bins), with the
+    missing cells as one more bin and shares floored at 1e-6.  One unpivot and
+    one aggregate per table; the per-feature ranges are a broadcast D-row table.
+    """
+    train, feats = _train(spark, data_dir, keep_nan=True)
+    test = read_table(spark, data_dir, "respondents_test")
+    both = train.select(F.lit("train").alias("side"), ID, *feats).unionByName(
+        test.select(F.lit("test").alias("side"), ID, *feats)
+    )
+    long = both.unpivot(["side", ID], feats, "feature", "raw").select(
+        "side", "feature", nan_to_null("raw").alias("value")
+    )
+    rng = long.filter(F.col("side") == "train").groupBy("feature").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
+    width = F.col("hi") - F.col("lo")
+    b = (F.when(F.col("value").isNull(), F.lit(0))
+         .when((width == 0) | width.isNull(), F.lit(1))
+         .otherwise(F.least(F.lit(bins), F.greatest(F.lit(1),
+                    F.lit(1) + F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / width))))).cast("int")
+    counts = long.join(F.broadcast(rng), "feature").groupBy("feature", "side", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")
+    )
+    tot = counts.groupBy("feature", "side").agg(F.sum("n").alias("rows"))
+    shares = counts.join(tot, ["feature", "side"]).withColumn("share", F.col("n") / F.col("rows"))
+    wide = shares.groupBy("feature", "bin").pivot("side", ["train", "test"]).agg(F.first("share"))
+    p = F.greatest(F.coalesce(F.col("train"), F.lit(0.0)), F.lit(DRIFT_EPS))
+    q = F.greatest(F.coalesce(F.col("test"), F.lit(0.0)), F.lit(DRIFT_EPS))
+    psi = wide.groupBy("feature").agg(F.sum((q - p) * F.log(q / p)).alias("psi"))
+    summary = counts.groupBy("feature").pivot("side", ["train", "test"]).agg(
+        F.sum(F.when(F.col("bin") == 0, F.col("n")).otherwise(0)).alias("missing"),
+        F.sum("n").alias("rows"),
+        F.sum("s").alias("s"),
+        F.sum(F.when(F.col("bin") > 0, F.col("n")).otherwise(0)).alias("present"),
+    )
+    return summary.join(psi, "feature").select(
+        "feature",
+        (F.col("train_missing") / F.col("train_rows")).alias("train_missing_share"),
+        (F.col("test_missing") / F.col("test_rows")).alias("test_missing_share"),
+        (F.col("train_s") / F.col("train_present")).alias("train_mean"),
+        (F.col("test_s") / F.col("test_present")).alias("test_mean"),
+        "psi",
+    )
