@@ -237,11 +237,6 @@ def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_recipe(rows, feats).select("feature", "kind", "fill")
 
 
-def infer_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, feats = _train(spark, data_dir)
-    return fitted_kinds(rows, feats)
-
-
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal answers as rank among train levels / max(levels − 1, 1), for train and test rows.
 
@@ -325,17 +320,6 @@ def one_hot(spark: SparkSession, data_dir: str, cap: int = 2000) -> DataFrame:
     return one_hot_plan(rows, feats, cap)
 
 
-def one_hot_columns(plan_rows: list, prefix_sep: str = "=") -> dict[str, list]:
-    """Encoded feature -> [(dummy name, level or None for the missing flag)] in position order."""
-    out: dict[str, list] = {}
-    for r in sorted(plan_rows, key=lambda r: (r["feature"], r["position"])):
-        if r["position"] == 0:
-            continue
-        name = f"{r['feature']}{prefix_sep}{'nan' if r['level'] is None else repr(float(r['level']))}"
-        out.setdefault(r["feature"], []).append((name, r["level"]))
-    return out
-
-
 # --------------------------------------------------------------------------
 # PCA
 
