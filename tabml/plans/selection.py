@@ -222,7 +222,8 @@ def latest_cells(cache: DataFrame) -> DataFrame:
     return cache.groupBy(*keys).agg(latest, F.count(F.lit(1)).alias("runs")).select(
         *keys, *[F.col(f"r.{v}").alias(v) for v in vals], "runs"
     ).select("gamma", "lambda_", F.col("max_iters").cast("int"), F.col("n_folds").cast("int"),
-             "train_mean", "train_std", "val_mean", "val_std", "run_at", F.col("runs").cast("long"))
+             "train_mean", "train_std", "val_mean", "val_std", F.col("run_at").cast("timestamp"),
+             F.col("runs").cast("long"))
 
 
 def cached_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
