@@ -190,3 +190,44 @@ def safe_corr(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when((n < 2) | (den <= 0) | den.isNull(), F.lit(None).cast("double")).otherwise(
         F.least(F.greatest(sxy / den, F.lit(-1.0)), F.lit(1.0))
     )
+
+
+def count_stats(value_counts: DataFrame) -> DataFrame:
+    """Per feature from a value-count table: n_rows, n_missing, count, min, max, mean,
+    std (population) and var (sample), with NULL statistics for a feature without values.
+
+    The table has one row per distinct answer, so these aggregates never touch the
+    interviews again; the mean is broadcast back (one row per feature) for the
+    centred square sums.
+    """
+    present = value_counts.filter(F.col("value").isNotNull())
+    base = present.groupBy("feature").agg(
+        F.sum("n").alias("count"), F.min("value").alias("min"), F.max("value").alias("max"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+    )
+    dev = present.join(F.broadcast(base.select("feature", "mean")), "feature").groupBy("feature").agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("ss")
+    )
+    missing = value_counts.filter(F.col("value").isNull()).select("feature", F.col("n").alias("n_missing"))
+    feats = value_counts.select("feature").distinct()
+    joined = feats.join(base, "feature", "left").join(dev, "feature", "left").join(missing, "feature", "left")
+    count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
+    n_missing = F.coalesce(F.col("n_missing"), F.lit(0)).cast("long")
+    return joined.select(
+        "feature",
+        (count + n_missing).alias("n_rows"),
+        n_missing.alias("n_missing"),
+        count.alias("count"),
+        "min", "max", "mean",
+        F.sqrt(F.col("ss") / F.col("count")).alias("std"),
+        F.when(F.col("count") >= 2, F.col("ss") / (F.col("count") - 1)).alias("var"),
+    )
+
+
+def materialized(df: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Collect a small result (one row per feature or so), release ``cached``, and
+    return the rows as a new DataFrame that no longer depends on them."""
+    rows = df.collect()
+    for c in cached:
+        c.unpersist()
+    return df.sparkSession.createDataFrame(rows, df.schema)

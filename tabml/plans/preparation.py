@@ -9,6 +9,7 @@ D×D eigen-decomposition or greedy pass over pairs runs on those.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,12 @@ from tabml.operators.cleaning import (
 from tabml.operators.moments import complete_moment_matrix, pairwise_moments
 from tabml.operators.profile import (
     column_stats,
+    count_stats,
     exact_quantiles,
     feature_kinds,
     feature_position,
     long_values,
+    materialized,
     ranked_values,
     value_count_table,
 )
@@ -205,16 +208,13 @@ def impute_recipe(rows: DataFrame, feats: list[str], skew_rule: float = 0.5) ->
     """(feature, position, kind, fill).  Categorical: mode, ties to the smallest;
     an empty feature gets −1.  Continuous (and [0, 1] answers with 3..7 levels):
     the median when |mean − median| > skew_rule·std, else the mean."""
-    vc = value_count_table(rows, feats)
+    vc = value_count_table(rows, feats).persist(StorageLevel.MEMORY_AND_DISK)
     kinds = feature_kinds(vc)
     present = vc.filter(F.col("value").isNotNull())
     mode = present.groupBy("feature").agg(
         F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"),
-        F.sum(F.col("value") * F.col("n")).alias("_s"),
-        F.sum(F.col("n")).alias("_n"),
-        F.sum(F.col("value") * F.col("value") * F.col("n")).alias("_ss"),
     )
-    st = column_stats(rows, feats).select("feature", "mean", "std")
+    st = count_stats(vc).select("feature", "mean", "std")
     med = exact_quantiles(vc, {"median": 0.5})
     k = (
         kinds.join(mode, "feature", "left").join(st, "feature", "left").join(med, "feature", "left")
@@ -228,7 +228,7 @@ def impute_recipe(rows: DataFrame, feats: list[str], skew_rule: float = 0.5) ->
     fill = F.when(F.col("n_levels") == 0, F.lit(-1.0)).when(F.col("kind") == "continuous", cont_fill).otherwise(
         F.col("mode")
     )
-    return k.select("feature", "position", "kind", fill.alias("fill"))
+    return materialized(k.select("feature", "position", "kind", fill.alias("fill")), vc)
 
 
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def one_hot_plan(rows: DataFrame, feats: list[str], cap: int = 2000, encode: lis
     commonest dropped, then one missing flag (level NULL).  Features are walked
     in table order and encoded while the running dummy count stays within the cap.
     """
-    vc = value_count_table(rows, feats)
+    vc = value_count_table(rows, feats).persist(StorageLevel.MEMORY_AND_DISK)
     kinds = feature_kinds(vc)
     chosen = kinds.filter(F.col("feature").isin(encode)) if encode is not None else kinds.filter(
         F.col("kind") == "nominal")
@@ -307,11 +307,12 @@ def one_hot_plan(rows: DataFrame, feats: list[str], cap: int = 2000, encode: lis
     if raw:
         parts.append(spark.createDataFrame([(f, None, 0) for f in raw], schema))
     if not parts:
+        vc.unpersist()
         return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return materialized(out, vc)
 
 
 def one_hot(spark: SparkSession, data_dir: str, cap: int = 2000) -> DataFrame:

@@ -10,6 +10,7 @@ ranked afterwards is a per-feature table of D rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,10 +20,12 @@ from tabml.operators.moments import pairwise_moments
 from tabml.operators.ordered import global_rank
 from tabml.operators.profile import (
     column_stats,
+    count_stats,
     exact_quantiles,
     feature_kinds,
     feature_position,
     long_values,
+    materialized,
     ranked_values,
     safe_corr,
     value_count_table,
@@ -52,15 +55,16 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, missing %, min, interpolated quartiles, max, mean and population std per answer."""
     rows, feats = _train(spark, data_dir, keep_nan=True)
-    stats = column_stats(rows, feats)
-    vc = value_count_table(rows, feats)
+    vc = value_count_table(rows, feats).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = count_stats(vc)
     q = exact_quantiles(vc, {"q25": 0.25, "median": 0.5, "q75": 0.75})
-    return stats.join(F.broadcast(q), "feature", "left").select(
+    out = stats.join(F.broadcast(q), "feature", "left").select(
         "feature",
         F.col("count").cast("long").alias("count"),
         (F.lit(100.0) * F.col("n_missing") / F.col("n_rows")).alias("missing_pct"),
         "min", "q25", "median", "q75", "max", "mean", "std",
     )
+    return materialized(out, vc)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
