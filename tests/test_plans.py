@@ -26,3 +26,17 @@ def test_design_transform_adds_no_shuffle_to_its_input(spark, small_dir):
     # the two de-duplications shuffle by id once each; the join and the design projection add none
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Python" not in plan
+
+
+def test_one_group_is_ranked_in_many_window_partitions(spark, monkeypatch):
+    from tabml.operators import ordered
+
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
+    df = spark.range(1000).withColumnRenamed("id", "respondent_id")
+    ranked = ordered.global_rank(df, ["respondent_id"])
+    plan = plan_text(ranked)
+    # the row-level window (running to the current row) is partitioned by bucket; only the
+    # per-bucket totals, a few rows, are accumulated without a partition
+    row_windows = [line for line in plan.split("\n") if "Window [" in line and "currentrow$()" in line]
+    assert row_windows and all("], [_bucket#" in line for line in row_windows)
+    assert ranked.select("rank").distinct().count() == 1000
