@@ -158,9 +158,10 @@ def cardinality_profile(spark: SparkSession, data_dir: str, max_unique: int = 6)
                     ((n >= 1) & (n <= max_unique)).alias("low_card"))
 
 
-def approx_cardinality_profile(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_cardinality_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts per answer; sketches merge map-side, so the
-    shuffle is partitions × features sketches whatever the row count."""
+    shuffle is partitions × features sketches whatever the row count.  At a 1 %
+    relative standard deviation a 5 % error is a five-sigma event."""
     rows, feats = _train(spark, data_dir, keep_nan=True)
     long = long_values(rows, feats)
     return long.groupBy("feature").agg(
