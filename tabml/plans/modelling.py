@@ -22,6 +22,8 @@ from tabml.operators.sampling import holdout_parts
 from tabml.operators.trainers import EarlyStop, ModelSpec, train_accelerated, train_models
 from tabml.sources.survey import ID, labelled_rows
 
+# Default training settings: the L2 strength, the number of full-batch steps and the
+# learning rate; and the fixed weights the objective jobs evaluate (bias, then each answer).
 LAMBDA = 3.96760508e-06
 STEPS = 400
 GAMMA = 1.0
