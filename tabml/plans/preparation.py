@@ -9,6 +9,7 @@ D×D eigen-decomposition or greedy pass over pairs runs on those.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -598,6 +599,54 @@ def _standardized_inputs(rows: DataFrame, base: DataFrame, feats: list[str]):
     return group_a, group_b
 
 
+_TERM_SCHEMA = "k int, s double, q double, c double"
+
+
+def _term_batches(names: list[str], cands: list[tuple[str, str]]):
+    ia = np.array([names.index(a) for a, _ in cands])
+    ib = np.array([names.index(b) for _, b in cands])
+
+    def run(batches):
+        s = np.zeros(len(cands) + 1)
+        q = np.zeros(len(cands) + 1)
+        c = np.zeros(len(cands) + 1)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = np.column_stack([b.column(n).to_numpy(zero_copy_only=False) for n in names]).astype(float)
+            y = b.column("y").to_numpy(zero_copy_only=False).astype(float)
+            t = x[:, ia] * x[:, ib]
+            s[:-1] += t.sum(0)
+            q[:-1] += (t * t).sum(0)
+            c[:-1] += (t * y[:, None]).sum(0)
+            s[-1] += b.num_rows
+            q[-1] += y.sum()
+            c[-1] += (y * y).sum()
+        yield pa.RecordBatch.from_pydict({"k": pa.array(np.arange(len(cands) + 1), pa.int32()),
+                                          "s": s, "q": q, "c": c})
+
+    return run
+
+
+def term_sums(rows: DataFrame, names: list[str], cands: list[tuple[str, str]]) -> dict:
+    """Σt, Σt² and Σt·y for every candidate term t = a·b, plus n, Σy and Σy², in one pass.
+
+    Each partition multiplies its Arrow batches' columns in NumPy and emits one
+    row per candidate; Spark adds the partition rows by candidate, so the
+    shuffle is partitions × candidates rows whatever the row count.
+    """
+    parts = rows.select("y", *names).mapInArrow(_term_batches(names, cands), _TERM_SCHEMA)
+    tot = {r["k"]: r for r in parts.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("s", "q", "c")]).collect()}
+    m = len(cands)
+    last = tot.get(m)
+    return {
+        "n": last["s"] if last else 0.0, "sy": last["q"] if last else 0.0, "syy": last["c"] if last else 0.0,
+        "s": [tot[k]["s"] if k in tot else 0.0 for k in range(m)],
+        "q": [tot[k]["q"] if k in tot else 0.0 for k in range(m)],
+        "c": [tot[k]["c"] if k in tot else 0.0 for k in range(m)],
+    }
+
+
 def poly_supervised_plan(rows: DataFrame, base: DataFrame, feats: list[str], top_k_pairs: int = 256,
                          min_abs_corr: float = 0.0) -> list[tuple]:
     """Squares of every input and products within and across the two groups,
@@ -612,19 +661,14 @@ def poly_supervised_plan(rows: DataFrame, base: DataFrame, feats: list[str], top
     squares = [(n, n) for n in names]
     products = [(names[i], names[j]) for i in range(len(names)) for j in range(i + 1, len(names))]
     cands = squares + products
-    y = F.col("y")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
-    for k, (a, b) in enumerate(cands):
-        t = F.col(a) * F.col(b)
-        aggs += [F.sum(t).alias(f"s{k}"), F.sum(t * t).alias(f"q{k}"), F.sum(t * y).alias(f"c{k}")]
-    r = named.agg(*aggs).first()
+    r = term_sums(named, names, cands)
     n = float(r["n"])
     vy = r["syy"] - r["sy"] ** 2 / n
     scores = []
     for k in range(len(cands)):
-        vt = r[f"q{k}"] - r[f"s{k}"] ** 2 / n
-        cov = r[f"c{k}"] - r[f"s{k}"] * r["sy"] / n
-        ok = vt > 1e-12 * max(r[f"q{k}"], 1e-300) and vy > 0
+        vt = r["q"][k] - r["s"][k] ** 2 / n
+        cov = r["c"][k] - r["s"][k] * r["sy"] / n
+        ok = vt > 1e-12 * max(r["q"][k], 1e-300) and vy > 0
         scores.append(abs(cov / np.sqrt(vt * vy)) * n / (n - 1) if ok else 0.0)
     sq = [(a, b, "square", s) for (a, b), s in zip(squares, scores[: len(squares)]) if s >= min_abs_corr]
     sq.sort(key=lambda t: -t[3])
