@@ -18,15 +18,25 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
+# Per-group side tables (bucket bounds, offsets, totals) are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 200_000
 
 
-def _bucket_count(df: DataFrame, group_cols: list[str], rows_per_bucket: int) -> int:
+def _bucket_count(df: DataFrame, group_cols: list[str], rows_per_bucket: int) -> tuple[int, int]:
+    """(buckets per group, number of groups), from one aggregate."""
     if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+        r = df.groupBy(*group_cols).count().agg(F.max("count"), F.count(F.lit(1))).first()
+        largest, groups = r[0], r[1]
     else:
-        largest = df.count()
+        largest, groups = df.count(), 1
     largest = int(largest or 0)
-    return max(1, min(MAX_BUCKETS, math.ceil(largest / rows_per_bucket)))
+    return max(1, min(MAX_BUCKETS, math.ceil(largest / rows_per_bucket))), int(groups or 0)
+
+
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most MAX_BROADCAST_ROWS rows (known
+    from an earlier count), else unmarked so the join shuffles instead."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
 def running_totals(
@@ -46,8 +56,9 @@ def running_totals(
     The first order column must be numeric; it alone decides the bucket.  A
     mixed order can be given as ``ordering`` together with a numeric
     ``bucket_key`` that never decreases along that order.
-    ``group_cols`` must have a bounded number of values (features, models,
-    folds), because one row of bucket bounds per group is broadcast.
+    The per-group bucket bounds and offsets are broadcast while they are small
+    (groups such as features, models or folds); beyond ``MAX_BROADCAST_ROWS``
+    they are joined with a shuffle instead.
     """
     if bucket_key is not None:
         key = bucket_key
@@ -58,7 +69,7 @@ def running_totals(
     work = df if group_cols else df.withColumn("_grp", F.lit(0))
     work = work.withColumn("_key", key)
 
-    buckets = _bucket_count(work, gcols, rows_per_bucket or ROWS_PER_BUCKET)
+    buckets, groups = _bucket_count(work, gcols, rows_per_bucket or ROWS_PER_BUCKET)
     if buckets == 1:
         work = work.withColumn("_bucket", F.lit(0))
     else:
@@ -68,7 +79,7 @@ def running_totals(
                 F.array_distinct(F.percentile_approx("_key", probs, 10 * buckets))
             ).alias("_bounds")
         )
-        work = work.join(F.broadcast(bounds), gcols, "left").withColumn(
+        work = work.join(small(bounds, groups), gcols, "left").withColumn(
             "_bucket",
             F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0)),
         ).drop("_bounds")
@@ -87,7 +98,7 @@ def running_totals(
     inside = Window.partitionBy(*gcols, "_bucket").orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = work.join(F.broadcast(offsets), [*gcols, "_bucket"], "inner").select(
+    out = work.join(small(offsets, groups * buckets), [*gcols, "_bucket"], "inner").select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in sum_cols],
     )
