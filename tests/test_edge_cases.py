@@ -1,4 +1,7 @@
-"""Boundary cases of the preparation, sampling and evaluation rules on small hand-made tables."""
+"""Boundary cases of the preparation, sampling and evaluation rules on small hand-made tables.
+
+Every table here is made up for the test; none is survey data.
+"""
 
 import os
 

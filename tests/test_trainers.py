@@ -17,6 +17,7 @@ X = ["x0", "x1"]
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # a made-up 3×2 table whose trained weights are known in closed form
     rows = [(0, 2.3, 3.2, 0.1, 0), (1, 1.0, 0.1, 0.3, 1), (2, 1.4, 2.3, 0.5, 1)]
     return spark.createDataFrame(rows, "respondent_id bigint, x0 double, x1 double, y double, y01 int")
 
