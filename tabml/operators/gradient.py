@@ -21,6 +21,7 @@ Holdout −1 trains on every row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ Z_CLIP = 30.0
 LOG_EPS = 1e-12
 # Beyond this many partitions the partial sums are added in a two-level tree.
 TREE_ABOVE = 64
+# Work per task of a pass, in (compressed row × model) pairs.
+ROW_MODELS_PER_TASK = 500_000
 
 # Order of the per-model scalar sums in a pass result.
 _SCALARS = [
@@ -168,9 +171,23 @@ class GradientData:
         self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self.blocks.context.getCheckpointDir():
             self.blocks.checkpoint()
-        self.blocks.count()
+        self.n_rows = int(self.blocks.map(lambda a: a.shape[0]).sum())
+        self._views: dict[int, object] = {}
         self.passes = 0
 
+    def _tasks_for(self, m: int):
+        """The cached blocks as ceil(rows·models / ROW_MODELS_PER_TASK) tasks, at most the
+        cluster's parallelism.  Coalescing a cached RDD is a narrow view, no shuffle: light
+        passes run as one or two tasks (less scheduling), heavy ones use every core."""
+        sc = self.blocks.context
+        k = max(1, min(self.blocks.getNumPartitions(), sc.defaultParallelism,
+                       math.ceil(self.n_rows * m / ROW_MODELS_PER_TASK)))
+        if k == self.blocks.getNumPartitions():
+            return self.blocks
+        if k not in self._views:
+            self._views[k] = self.blocks.coalesce(k)
+        return self._views[k]
+
     def run(self, w: np.ndarray, holdout: np.ndarray) -> PassResult:
         """One pass for weights ``w`` (D×M) and per-model holdout groups (M,)."""
         w = np.asarray(w, dtype=float)
@@ -179,8 +196,9 @@ class GradientData:
         holdout = np.asarray(holdout, dtype=np.int64)
         d, m = w.shape
         size = 2 * d * m + len(_SCALARS) * m
-        sums = self.blocks.map(_block_sums(d, w, holdout))
-        if self.blocks.getNumPartitions() > TREE_ABOVE:
+        blocks = self._tasks_for(m)
+        sums = blocks.map(_block_sums(d, w, holdout))
+        if blocks.getNumPartitions() > TREE_ABOVE:
             total = sums.treeAggregate(np.zeros(size), np.add, np.add, depth=2)
         else:
             total = sums.aggregate(np.zeros(size), np.add, np.add)
