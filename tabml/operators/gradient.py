@@ -36,7 +36,7 @@ LOG_EPS = 1e-12
 # Beyond this many partitions the partial sums are added in a two-level tree.
 TREE_ABOVE = 64
 # Work per task of a pass, in (compressed row × model) pairs.
-ROW_MODELS_PER_TASK = 500_000
+ROW_MODELS_PER_TASK = 100_000
 
 # Order of the per-model scalar sums in a pass result.
 _SCALARS = [
@@ -82,8 +82,9 @@ class PassResult:
 
 
 def partial_sums(x: np.ndarray, y: np.ndarray, c: np.ndarray, g: np.ndarray, w: np.ndarray,
-                 holdout: np.ndarray) -> np.ndarray:
-    """The flat pass sums of one block of rows under weights w (D×M)."""
+                 holdout: np.ndarray, losses: bool = True) -> np.ndarray:
+    """The flat pass sums of one block of rows under weights w (D×M); the loss sums
+    are left at 0 unless ``losses``."""
     d, m = w.shape
     t = (g[:, None] != holdout[None, :]).astype(float)
     v = 1.0 - t
@@ -95,8 +96,11 @@ def partial_sums(x: np.ndarray, y: np.ndarray, c: np.ndarray, g: np.ndarray, w:
     r = p - yy
     g1 = x.T @ (r * ct * yy)
     g0 = x.T @ (r * ct * (1.0 - yy))
-    ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
-    sp = np.logaddexp(0.0, z) - yy * z
+    if losses:
+        ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
+        sp = np.logaddexp(0.0, z) - yy * z
+    else:
+        ce = sp = np.zeros_like(z)
     pred = (p >= 0.5).astype(float)
     acc = np.stack(
         [
@@ -134,9 +138,10 @@ def _block_fn(features: list[str]):
     return run
 
 
-def _block_sums(d: int, w: np.ndarray, holdout: np.ndarray):
+def _block_sums(d: int, w: np.ndarray, holdout: np.ndarray, losses: bool = True):
     def run(mat: np.ndarray) -> np.ndarray:
-        return partial_sums(mat[:, :d], mat[:, d], mat[:, d + 2], mat[:, d + 1].astype(np.int64), w, holdout)
+        return partial_sums(mat[:, :d], mat[:, d], mat[:, d + 2], mat[:, d + 1].astype(np.int64), w, holdout,
+                            losses)
 
     return run
 
@@ -188,8 +193,9 @@ class GradientData:
             self._views[k] = self.blocks.coalesce(k)
         return self._views[k]
 
-    def run(self, w: np.ndarray, holdout: np.ndarray) -> PassResult:
-        """One pass for weights ``w`` (D×M) and per-model holdout groups (M,)."""
+    def run(self, w: np.ndarray, holdout: np.ndarray, losses: bool = True) -> PassResult:
+        """One pass for weights ``w`` (D×M) and per-model holdout groups (M,); the
+        loss sums are computed only when ``losses``."""
         w = np.asarray(w, dtype=float)
         if w.ndim == 1:
             w = w[:, None]
@@ -197,7 +203,7 @@ class GradientData:
         d, m = w.shape
         size = 2 * d * m + len(_SCALARS) * m
         blocks = self._tasks_for(m)
-        sums = blocks.map(_block_sums(d, w, holdout))
+        sums = blocks.map(_block_sums(d, w, holdout, losses))
         if blocks.getNumPartitions() > TREE_ABOVE:
             total = sums.treeAggregate(np.zeros(size), np.add, np.add, depth=2)
         else:

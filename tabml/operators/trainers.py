@@ -113,7 +113,10 @@ def train_models(
     stopped = np.zeros(m, dtype=bool)
     stop_step = np.zeros(m, dtype=int)
 
-    res = data.run(w, holdout)
+    # Loss sums cost two logarithms and a softplus per row and model; they are only
+    # computed on passes whose losses are read.
+    every_loss = track or early_stop is not None or on_step is not None
+    res = data.run(w, holdout, losses=every_loss or not active.any())
     t = 0
     while active.any():
         t += 1
@@ -126,7 +129,8 @@ def train_models(
         step = np.where(adam[None, :], mhat / (np.sqrt(vhat) + ADAM_EPS), g)
         w = np.where(active[None, :], w - rates[None, :] * step, w)
         steps = steps + active
-        res = data.run(w, holdout)
+        last = not (active & (steps < limit)).any()
+        res = data.run(w, holdout, losses=every_loss or last)
         if track:
             gn = np.linalg.norm(res.gradient(w, lam, balanced), axis=0)
             history.append({"step": t, "rates": rates, "train_loss": res.train_loss(),
@@ -183,7 +187,7 @@ def train_accelerated(
     x = np.zeros((d, 1))
     y = x.copy()
     big_l = small_m = float(l_init)
-    gy = data.run(y, hv).gradient(y, lam_v)
+    gy = data.run(y, hv, losses=False).gradient(y, lam_v)
     curv: list[float] = []
     history: list[dict] = []
     steps = 0
@@ -193,7 +197,7 @@ def train_accelerated(
         sl, sm = math.sqrt(big_l), math.sqrt(max(small_m, 0.0))
         alpha = min(max((sl - sm) / (sl + sm), 0.0), 0.999)
         y_new = x_new + alpha * (x_new - x)
-        gy_new = data.run(y_new, hv).gradient(y_new, lam_v)
+        gy_new = data.run(y_new, hv, losses=False).gradient(y_new, lam_v)
         dist = float(np.linalg.norm(y_new - y))
         if dist > 1e-12:
             c = float(np.linalg.norm(gy_new - gy)) / dist
