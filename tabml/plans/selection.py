@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from tabml.operators.evaluate import (
     threshold_sweep,
 )
 from tabml.operators.gradient import GradientData
+from tabml.operators.profile import materialized
 from tabml.operators.sampling import stratified_folds
 from tabml.operators.trainers import ModelSpec, train_models
 from tabml.plans.modelling import GAMMA, LAMBDA, STEPS, labelled_design
@@ -105,12 +107,17 @@ def own_threshold_f1(scores: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def cv_summary(data: GradientData, weights: np.ndarray, n_cand: int, k: int = K) -> DataFrame:
-    """Per candidate: pooled threshold and the plain mean over folds of the four metrics."""
-    val = fold_scores(data.rows, data.features, weights, n_cand, k)
+    """Per candidate: pooled threshold and the plain mean over folds of the four metrics.
+
+    The out-of-fold scores feed several jobs (threshold buckets, the sweep, the
+    per-fold counts), so they are computed once and held until the per-candidate
+    result, one row each, has been collected.
+    """
+    val = fold_scores(data.rows, data.features, weights, n_cand, k).persist(StorageLevel.MEMORY_AND_DISK)
     thr = pooled_thresholds(val)
     per_fold = fold_metrics_at(val, thr)
     means = per_fold.groupBy("cand").agg(*[F.avg(c).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
-    return means.join(F.broadcast(thr), "cand")
+    return materialized(means.join(F.broadcast(thr), "cand"), val)
 
 
 # --------------------------------------------------------------------------
