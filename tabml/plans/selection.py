@@ -197,7 +197,9 @@ def _grid_f1(spark: SparkSession, data_dir: str, cells: list[tuple[float, float]
     cands = [Candidate(lam, gamma, balanced=True) for gamma, lam in cells]
     out = train_candidates(data, cands)
     scores = fold_scores(data.rows, data.features, out.weights, len(cands), K, with_train)
+    scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
     f1 = own_threshold_f1(scores, ["cand", "fold", "part"]).collect()
+    scores.unpersist()
     data.release()
     return f1
 
