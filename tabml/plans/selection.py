@@ -506,9 +506,11 @@ def model_sweep(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataF
             + [("logistic_l2", "lambda_", Candidate(lam, g_mid, steps, balanced=True)) for lam in SWEEP_LAMBDAS])
     out = train_candidates(data, [c for _, _, c in logi])
     log_scores = fold_scores(data.rows, data.features, out.weights, len(logi), K)
+    log_scores = log_scores.persist(StorageLevel.MEMORY_AND_DISK)
     log_f1 = own_threshold_f1(log_scores, ["cand", "fold"])
     lin_rows = lin_f1.groupBy("cand").agg(F.avg("f1").alias("f1")).collect()
     log_rows = log_f1.groupBy("cand").agg(F.avg("f1").alias("f1")).collect()
+    log_scores.unpersist()
     data.release()
     rows = [(lin[r["cand"]][0], lin[r["cand"]][1], float(lin[r["cand"]][3]), float(r["f1"])) for r in lin_rows]
     rows += [(logi[r["cand"]][0], logi[r["cand"]][1],
