@@ -142,10 +142,12 @@ def kfold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean test probability of the five fold models, cut at the pooled out-of-fold threshold."""
     recipe, data = fold_data(spark, data_dir)
     out = train_candidates(data, [Candidate(LAMBDA, GAMMA)])
-    val = fold_scores(data.rows, data.features, out.weights, 1, K)
-    thr = pooled_thresholds(val)
+    val = fold_scores(data.rows, data.features, out.weights, 1, K).persist(StorageLevel.MEMORY_AND_DISK)
+    thr_rows = pooled_thresholds(val).collect()
+    thr = spark.createDataFrame(thr_rows, "cand int, threshold double")
     per_fold = fold_metrics_at(val, thr).collect()
-    threshold = float(thr.first()["threshold"])
+    val.unpersist()
+    threshold = float(thr_rows[0]["threshold"])
     best_fold = min(per_fold, key=lambda r: (-r["f1"], r["fold"]))["fold"]
     data.release()
     design = apply_design(test_rows(spark, data_dir), recipe, [ID])
