@@ -104,11 +104,11 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCS, unl
     other = rows.select("doc_id").join(marks, "doc_id", "left_anti").where("doc_id is not null").orderBy(*pick).limit(unlabelled)
     ids = known.unionByName(other.withColumn("_quality", F.lit(None).cast("int")))
     seen = F.pandas_udf(lambda t, s, g: pd.Series(list(np.concatenate(_views(t, s, g), 1).astype(np.float32))), "array<float>")
-    got = rows.join(F.broadcast(ids), "doc_id").select("doc_id", "_quality", seen("text", "source", "lang").alias("x")).toPandas().sort_values("doc_id")
-    y = got["_quality"].to_numpy(float)
+    got = rows.join(F.broadcast(ids), "doc_id").select("doc_id", "_quality", seen("text", "source", "lang").alias("x")).toArrow().sort_by("doc_id")
+    y = got["_quality"].to_numpy().astype(float)
     if not 0 < np.nansum(y) < (~np.isnan(y)).sum():
         return None
-    x, is_known, cut = np.stack(got["x"]).astype(float), ~np.isnan(y), 259
+    x, is_known, cut = got["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1), ~np.isnan(y), 259
     return co_train((x[is_known, :cut], x[is_known, cut:]), y[is_known], (x[~is_known, :cut], x[~is_known, cut:]))
 
 
