@@ -28,6 +28,16 @@ def settle(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def draw(rows: DataFrame, row_id: str, n: int) -> DataFrame:
+    """At most ``n`` rows for training, those with the smallest hashes of ``row_id``.
+
+    Only hashes low enough to hold about twice ``n`` rows are sorted, so tasks send little however many there are.
+    """
+    share = min(1.0, 2 * n / max(1, rows.count()))
+    order = F.xxhash64(row_id)
+    return rows.where(order <= F.lit(min((1 << 63) - 1, int((2 * share - 1) * 2.0 ** 63)))).orderBy(order, row_id).limit(n)
+
+
 def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """From batches sorted by integer ``keys``: tables of whole runs of equal keys, with the bounds of the runs."""
     rest: list[pa.Table] = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import table
+from tabml.llm.common import draw, table
 
 HIDDEN = 8
 SAMPLE_DOCS = 4000
@@ -171,7 +171,9 @@ class ByteGRU:
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCS, steps: int = STEPS) -> ByteGRU | None:
     """Fit a network to at most ``sample`` rows of (doc_id, text, lang), chosen by a hash; None without labelled text."""
-    rows = labelled.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(
+    known = labelled.where("lang is not null and text is not null and doc_id is not null")
+    ids = draw(known.select("doc_id"), "doc_id", sample)
+    rows = known.join(F.broadcast(ids.distinct()), "doc_id").orderBy("doc_id").select(
         "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
     seen: dict[str, Counter] = {}
     for r in rows:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import table
+from tabml.llm.common import draw, table
 
 LABELLED_DOCS = 8000
 UNLABELLED_DOCS = 8000
@@ -98,11 +98,10 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCS, unl
     """Co-train on bounded samples, chosen by a hash of the id; None if the labels are not of both kinds."""
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
     rows = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"))
-    pick = [F.xxhash64("doc_id"), F.col("doc_id")]
     # Ids are drawn before texts are fetched; both id lists are bounded by the sample sizes.
-    known = rows.select("doc_id").join(marks, "doc_id").orderBy(*pick).limit(labelled)
-    other = rows.select("doc_id").join(marks, "doc_id", "left_anti").where("doc_id is not null").orderBy(*pick).limit(unlabelled)
-    ids = known.unionByName(other.withColumn("_quality", F.lit(None).cast("int")))
+    known = draw(rows.select("doc_id").join(marks, "doc_id"), "doc_id", labelled)
+    other = draw(rows.select("doc_id").join(marks, "doc_id", "left_anti").where("doc_id is not null"), "doc_id", unlabelled)
+    ids = known.unionByName(other.withColumn("_quality", F.lit(None).cast("int"))).distinct()
     seen = F.pandas_udf(lambda t, s, g: pd.Series(list(np.concatenate(_views(t, s, g), 1).astype(np.float32))), "array<float>")
     got = rows.join(F.broadcast(ids), "doc_id").select("doc_id", "_quality", seen("text", "source", "lang").alias("x")).toArrow().sort_by("doc_id")
     y = got["_quality"].to_numpy().astype(float)

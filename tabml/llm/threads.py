@@ -45,7 +45,6 @@ def parse(text: str | None) -> tuple[str, list[tuple[int, int]]]:
     return "\n".join(own).strip(), quoted
 
 
-@F.pandas_udf("text string, lines array<long>, quoted array<long>")
 def _parsed(texts: pd.Series) -> pd.DataFrame:
     out = []
     for text in texts:
@@ -62,7 +61,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     without a quote that an earlier one of its conversation wrote begins a thread.  Repeated rows get
     the same place; rows with a NULL conversation or turn begin threads of their own.
     """
-    parsed = settle(messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", _parsed("text").alias("m")).select("conv_id", "turn", "role", "m.*"))
+    parsed_text = F.pandas_udf(_parsed, "text string, lines array<long>, quoted array<long>")
+    parsed = settle(messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", parsed_text("text").alias("m")).select("conv_id", "turn", "role", "m.*"))
     # One row per line of a conversation: its first author.  So a very common line joins to one message.
     authors = parsed.select("conv_id", "turn", F.explode("lines").alias("line")).groupBy("conv_id", "line").agg(F.min("turn").alias("author"))
     quotes = parsed.select("conv_id", "turn", F.explode("quoted").alias("line")).distinct()

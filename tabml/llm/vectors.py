@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import components, key_runs, meet_in_buckets, settle, table
+from tabml.llm.common import components, draw, key_runs, meet_in_buckets, settle, table
 
 MIN_COSINE = 0.98
 SAMPLE_VECTORS = 5000
@@ -97,7 +97,7 @@ def link_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, sample: int =
     Rows with a NULL label, and vectors that are NULL, empty, zero, hold NULL or non-finite components or
     have another length than most, link with nothing.
     """
-    rows = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
     usable = rows.where(F.col("label").isNotNull() & finite & F.col("vec_id").isNotNull())
     usual = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -106,15 +106,16 @@ def link_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, sample: int =
         return nothing
     members = settle(usable.where(F.size("vector") == usual["size"]).select("label", "vec_id", F.xxhash64("vector").alias("same"), "vector"))
     distinct = settle(members.groupBy("label", "same", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    drawn = distinct.orderBy(F.xxhash64("id")).limit(sample).select("vector").toArrow()
+    drawn = draw(distinct, "id", sample).select("vector").toArrow()
     most = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
     bits = min(62, max(4, math.ceil(math.log2(most + 1))))
     agree = (1 - math.acos(min_cosine) / math.pi) ** bits
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
     x = _as_matrix(drawn["vector"])
     rotations = np.concatenate([learn_rotation(x, seed) for seed in range(-(-tables * bits // x.shape[1]))], 1)
+    kinds = dict(distinct.dtypes)
     coded = distinct.select("label", "id", "copies", "vector").mapInArrow(
-        _hash_chunks(rotations, tables, bits), f"label {dict(distinct.dtypes)['label']}, id long, copies long, vector array<double>, chunks array<long>")
+        _hash_chunks(rotations, tables, bits), f"label {kinds['label']}, id long, copies long, vector {kinds['vector']}, chunks array<long>")
     buckets = settle(coded).select("label", "id", "copies", "vector", "chunks", F.posexplode("chunks").alias("number", "chunk")).select(
         F.xxhash64("label", "number", "chunk").alias("bucket"), "id", "copies", "vector", "chunks", "number")
     found = settle(meet_in_buckets(buckets, "bucket", "id", BLOCK).mapInArrow(_compare(min_cosine), "id long, links long, other long"))
