@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 # Per-group side tables (bucket bounds, offsets, totals) are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -30,7 +29,7 @@ def _bucket_count(df: DataFrame, group_cols: list[str], rows_per_bucket: int) ->
     else:
         largest, groups = df.count(), 1
     largest = int(largest or 0)
-    return max(1, min(MAX_BUCKETS, math.ceil(largest / rows_per_bucket))), int(groups or 0)
+    return max(1, math.ceil(largest / rows_per_bucket)), int(groups or 0)
 
 
 def small(df: DataFrame, rows: int) -> DataFrame:
@@ -79,7 +78,7 @@ def running_totals(
                 F.array_distinct(F.percentile_approx("_key", probs, 10 * buckets))
             ).alias("_bounds")
         )
-        work = work.join(small(bounds, groups), gcols, "left").withColumn(
+        work = work.join(small(bounds, groups * buckets), gcols, "left").withColumn(
             "_bucket",
             F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0)),
         ).drop("_bounds")

@@ -35,7 +35,7 @@ def stride_sample(rows: DataFrame, every: int = 50) -> DataFrame:
 
 def first_by_hash(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """The first min(n, N) rows by (seeded hash, id): a sample without replacement."""
-    return hash_ranked(rows, seed).filter(F.col("rank") < n).drop("rank")
+    return rows.withColumn("_h", seeded_hash(ID, seed)).orderBy("_h", ID).limit(n).drop("_h")
 
 
 def holdout_parts(rows: DataFrame, share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -30,7 +30,7 @@ from tabml.operators.profile import (
     safe_corr,
     value_count_table,
 )
-from tabml.sources.survey import ID, OUTCOMES, answer_columns, labelled_rows, read_table, train_rows
+from tabml.sources.survey import ID, OUTCOMES, TRAIN, answer_columns, labelled_rows, read_table, train_rows
 
 HIST_BINS = 50
 
@@ -136,8 +136,8 @@ def missingness_map(spark: SparkSession, data_dir: str, buckets: int = 100) -> D
 def _band(n: F.Column) -> F.Column:
     return (
         F.when(n == 2, "binary")
-        .when(n <= 10, "le10")
-        .when(n <= 50, "le50")
+        .when(n.between(3, 10), "le10")
+        .when(n.between(11, 50), "le50")
         .when(n > 100, "gt100")
         .otherwise("other")
     )
@@ -162,8 +162,8 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str, rsd: float =
     """HyperLogLog++ distinct counts per answer; sketches merge map-side, so the
     shuffle is partitions × features sketches whatever the row count.  At a 1 %
     relative standard deviation a 5 % error is a five-sigma event."""
-    rows, feats = _train(spark, data_dir, keep_nan=True)
-    long = long_values(rows, feats)
+    rows = read_table(spark, data_dir, TRAIN)  # repeated rows cannot change a distinct count
+    long = long_values(rows, answer_columns(rows))
     return long.groupBy("feature").agg(
         F.approx_count_distinct("value", rsd).cast("long").alias("n_distinct_approx")
     )
@@ -402,3 +402,31 @@ def train_test_drift(spark: SparkSession, data_dir: str, bins: int = DRIFT_BINS)
         (F.col("test_s") / F.col("test_present")).alias("test_mean"),
         "psi",
     )
+
+
+def weighted_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the population with the condition, per state and overall, with its standard error.
+
+    The weighted mean of the outcome, with the linearised error of a stratified design: each
+    stratum adds the spread of its rows' contributions, and one with a single row adds nothing.
+    Rows without a finite positive weight or without a stratum are left out.
+    """
+    w = nan_to_null("design_weight")
+    rows = labelled_rows(spark, data_dir).select("y", w.alias("w"), nan_to_null("strata").alias("stratum"),
+                                                 nan_to_null("state_code").alias("state_code"))
+    rows = rows.filter((F.col("w") > 0) & (F.col("w") < float("inf")) & F.col("stratum").isNotNull())
+    both = rows.withColumn("scope", F.explode(F.array(F.lit("state"), F.lit("all")))).withColumn(
+        "state_code", F.when(F.col("scope") == "state", F.col("state_code")))
+    # Sums per stratum are all that the error needs: z = w(y - P)/W is linear in wy and w.
+    wy, w = F.col("w") * F.col("y"), F.col("w")
+    strata = both.groupBy("scope", "state_code", "stratum").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("y").alias("positives"), F.sum(w).alias("w"), F.sum(wy).alias("wy"),
+        F.var_pop(wy).alias("v_wy"), F.var_pop(w).alias("v_w"), F.covar_pop(wy, w).alias("c"))
+    group = strata.groupBy("scope", "state_code").agg(
+        F.sum("m").alias("n"), F.sum("positives").alias("positives"), F.sum("w").alias("weight_sum"), (F.sum("wy") / F.sum("w")).alias("prevalence"),
+        F.collect_list(F.struct("m", "v_wy", "v_w", "c")).alias("parts"))  # one entry per stratum
+    p, m = F.col("prevalence"), lambda s: s["m"].cast("double")
+    spread = F.aggregate("parts", F.lit(0.0), lambda total, s: total + F.when(
+        s["m"] > 1, m(s) * m(s) / (m(s) - 1) * (s["v_wy"] - 2 * p * s["c"] + p * p * s["v_w"])).otherwise(0.0))
+    return group.select("scope", F.col("state_code").cast("double"), "n", "positives", "weight_sum", "prevalence",
+                        (F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("weight_sum")).alias("std_error"))

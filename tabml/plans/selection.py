@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.scores import sigmoid
 from tabml.operators.batch_scores import fold_scores
-from tabml.operators.design import apply_design
+from tabml.operators.design import DESIGN_CODES, apply_design
 from tabml.operators.evaluate import (
     best_thresholds,
     confusion_counts,
@@ -35,7 +35,7 @@ from tabml.operators.sampling import stratified_folds
 from tabml.operators.trainers import ModelSpec, train_models
 from tabml.plans.modelling import GAMMA, LAMBDA, STEPS, labelled_design
 from tabml.sources.outputs import save
-from tabml.sources.stored import new_work_path
+from tabml.sources.stored import BIAS_FEATURE, MODELS, WEIGHTS, new_work_path
 from tabml.sources.survey import ID, read_table, test_rows
 
 K = 5
@@ -371,15 +371,19 @@ def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
                     opt.alias("optimizer"), sched.alias("schedule"), reason.alias("rejected"))
 
 
-def tune_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None):
-    """Cross-validate every valid candidate in one batched training run.
+def tune_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    data: GradientData | None = None):
+    """Cross-validate every valid candidate in one batched training run, on the seven-answer
+    design or on ``data`` (any design with folds as groups and the bias first).
 
     Returns (ranking DataFrame, refitted weights of the winner, its row, rejected rows).
     """
     table = candidate_table(spark, data_dir).collect()
     valid = sorted([r for r in table if r["rejected"] is None], key=lambda r: r["candidate_id"])
     rejected = [r for r in table if r["rejected"] is not None]
-    recipe, data = fold_data(spark, data_dir)
+    recipe = None
+    if data is None:
+        recipe, data = fold_data(spark, data_dir)
     cands = [Candidate(float(r["lambda_"]), float(r["gamma"]), int(r["max_iters"]), r["optimizer"], r["schedule"])
              for r in valid]
     out = train_candidates(data, cands)
@@ -394,28 +398,34 @@ def tune_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     data.release()
     winner = {**valid[win_i].asDict(), "threshold": rows[0][2], "cv_f1": rows[0][1]}
     if out_dir is not None:
-        store_model(spark, out_dir, recipe, refit.weights[:, 0], winner, rejected)
+        store_model(spark, out_dir, model_terms(data.features, refit.weights[:, 0], recipe), winner, rejected)
     return ranking, refit.weights[:, 0], winner, rejected, recipe
 
 
-def store_model(spark: SparkSession, out_dir: str, recipe, weights: np.ndarray, settings: dict,
-                rejected: list) -> None:
-    """Write the chosen model (settings, design recipe and weights) and the rejected candidates."""
+def model_terms(features: list[str], weights: np.ndarray, recipe=None) -> list[tuple]:
+    """The rows of a stored scoring recipe; without ``recipe`` the features are used as they are."""
+    rows = [(BIAS_FEATURE, None, None, None, float(weights[0]), None)]
+    for i, (name, w) in enumerate(zip(features[1:], weights[1:])):
+        how = (0.0, 0.0, 1.0, float(w), None) if recipe is None else (
+            float(recipe.fill[i]), float(recipe.center[i]), float(recipe.scale[i]), float(w), list(DESIGN_CODES))
+        rows.append((name, *how))
+    return rows
+
+
+def store_model(spark: SparkSession, out_dir: str, terms: list[tuple], settings: dict, rejected: list) -> None:
+    """Write the chosen model so that ``load_models(spark, out_dir)`` reads it back, and the rejected candidates."""
     model = spark.createDataFrame(
         [(int(settings["candidate_id"]), float(settings["lambda_"]), float(settings["gamma"]),
           float(settings["threshold"]), settings["optimizer"] == "adam", settings["schedule"],
           float(settings["cv_f1"]))],
-        "candidate_id bigint, lambda_ double, gamma double, threshold double, adam boolean, schedule string, "
+        "model_id bigint, lambda_ double, gamma double, threshold double, adam boolean, schedule string, "
         "cv_f1 double",
     ).withColumn("created_at", F.current_timestamp())
-    save(model.write, f"{out_dir}/model")
-    terms = [("bias", None, None, None, float(weights[0]))] + [
-        (a, float(f), float(c), float(s), float(w))
-        for a, f, c, s, w in zip(recipe.answers, recipe.fill, recipe.center, recipe.scale, weights[1:])
-    ]
-    weights_df = spark.createDataFrame(terms, "feature string, fill_value double, center double, scale double, "
-                                                "weight double")
-    save(weights_df.write, f"{out_dir}/weights")
+    save(model.write, f"{out_dir}/{MODELS}.parquet")
+    rows = [(int(settings["candidate_id"]), *t) for t in terms]
+    weights_df = spark.createDataFrame(rows, "model_id bigint, feature string, fill_value double, center double, "
+                                             "scale double, weight double, missing_codes array<double>")
+    save(weights_df.write, f"{out_dir}/{WEIGHTS}.parquet")
     rejected_df = spark.createDataFrame([(int(r["candidate_id"]), r["rejected"]) for r in rejected],
                                         "candidate_id bigint, reason string")
     save(rejected_df.write, f"{out_dir}/rejected")

@@ -13,7 +13,7 @@ long AS (
 ),
 d AS (SELECT feature, count(DISTINCT value) AS n_distinct FROM long GROUP BY feature)
 SELECT feature, n_distinct,
-       CASE WHEN n_distinct = 2 THEN 'binary' WHEN n_distinct <= 10 THEN 'le10' WHEN n_distinct <= 50 THEN 'le50'
+       CASE WHEN n_distinct = 2 THEN 'binary' WHEN n_distinct BETWEEN 3 AND 10 THEN 'le10' WHEN n_distinct BETWEEN 11 AND 50 THEN 'le50'
             WHEN n_distinct > 100 THEN 'gt100' ELSE 'other' END AS band,
        n_distinct BETWEEN 1 AND 6 AS low_card
 FROM d

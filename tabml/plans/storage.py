@@ -21,11 +21,9 @@ def load_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def feature_table_io(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the modelling table partitioned by split and return what reading it back gives.
 
-    The table is written twice to the same place: the second write replaces the
-    first, so the rows read back are exactly the input rows, once each.
+    Writing again to the same place in one run replaces the table, never appends to it.
     """
     rows, _ = modelling_rows(spark, data_dir)
     path = path or new_work_path(spark, "feature-table")
     write_feature_table(rows, path)
-    write_feature_table(rows, path)
     return read_feature_table(spark, path, rows.columns)

@@ -17,12 +17,12 @@ from tabml.sources.survey import ID, TEST
 
 
 def scored_stream(spark: SparkSession, source: str, schema, data_dir: str,
-                  max_files_per_trigger: int = 1, name_glob: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of (respondent_id, probability, prediction) over the
-    Parquet files arriving in the ``source`` folder (only names matching ``name_glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+    Parquet files arriving under ``source``, a folder or a path pattern."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     m = best_model(spark, data_dir, [f.name for f in schema.fields])
     scored = stream.select(ID, m.probability().alias("probability"))
@@ -44,16 +44,15 @@ def score_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Score the test interviews as a stream into a checkpointed sink and return the sink's rows.
 
-    By default the stream watches ``data_dir`` for the test table's files.  The
+    By default the stream watches the test table, a single file or a folder of them.  The
     job runs the stream to completion, then starts it once more from the same
     checkpoint: the second run finds nothing new, so every respondent is in the
     sink exactly once.
     """
-    name_glob = None if source else f"{TEST}.parquet"
-    source = source or data_dir
+    source = source or f"{data_dir.rstrip('/')}/{TEST}.parquet*"
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TEST}.parquet").schema
     base = out_dir or new_work_path(spark, "score-stream")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     for _ in range(2):
-        run_until_caught_up(scored_stream(spark, source, schema, data_dir, name_glob=name_glob), sink, checkpoint)
+        run_until_caught_up(scored_stream(spark, source, schema, data_dir), sink, checkpoint)
     return spark.read.parquet(sink).select(ID, "probability", F.col("prediction").cast("int"))

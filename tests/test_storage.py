@@ -11,7 +11,8 @@ from tabml.sources.survey import ID
 def test_round_trip_is_exact_and_split_pruned(spark, small_dir, tmp_path):
     rows, quarantine = modelling_rows(spark, small_dir)
     path = str(tmp_path / "table")
-    back = feature_table_io(spark, small_dir, path)
+    feature_table_io(spark, small_dir, path)
+    back = feature_table_io(spark, small_dir, path)  # replaces the first
     assert back.columns == rows.columns
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
     test_only = read_feature_table(spark, path, rows.columns, "test")
