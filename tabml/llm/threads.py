@@ -68,14 +68,14 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     quotes = parsed.select("conv_id", "turn", F.explode("quoted").alias("line")).distinct()
     votes = quotes.join(authors, ["conv_id", "line"]).where("author < turn").groupBy("conv_id", "turn", "author").count()
     replies = settle(votes.groupBy("conv_id", "turn").agg(F.max_by("author", F.struct("count", "author")).alias("reply_to")))
-    # Each step doubles the distance looked up the thread.
-    up = replies.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        above = up.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        up = settle(up.join(above, ["conv_id", "top"], "left").select(
-            "conv_id", "turn", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        if up.where("moved").isEmpty():
-            break
-    place = settle(up.drop("moved").join(replies, ["conv_id", "turn"]))
+    # Each step doubles the distance looked up the thread, for the messages that have not reached its start.
+    answers = replies.select("conv_id", F.col("turn").alias("reply_to"), F.lit(False).alias("top_is_first"))
+    up = settle(replies.join(answers, ["conv_id", "reply_to"], "left").select(
+        "conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"), F.coalesce("top_is_first", F.lit(True)).alias("found")))
+    while not (looking := up.where("not found")).isEmpty():
+        above = up.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("found").alias("ends"))
+        up = settle(up.where("found").unionByName(looking.join(above, ["conv_id", "top"]).select(
+            "conv_id", "turn", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("found"))))
+    place = settle(up.drop("found").join(replies, ["conv_id", "turn"]))
     return parsed.join(place, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", "text", "reply_to", F.coalesce("top", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"))
