@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import draw, table
+from tabml.llm.common import draw, settle, table
 
 HIDDEN = 8
 SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 4000  # of each training document; predictions read whole texts
+SAMPLE_PIECES = 200_000  # distinct words (or pieces of long ones) that the network learns from
 STEPS = 500
 BATCH_WORDS = 256
 LONGEST_PIECE = 24  # longer words are read in pieces
@@ -169,25 +169,34 @@ class ByteGRU:
         return out, known
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE_DOCS, steps: int = STEPS) -> ByteGRU | None:
-    """Fit a network to at most ``sample`` rows of (doc_id, text, lang), chosen by a hash; None without labelled text."""
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
+            seen: Counter = Counter()
+            for word, n in words(text.as_py()).items():
+                for piece in pieces(word):
+                    seen[piece] += n
+            yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(list(seen), pa.binary()),
+                                   pa.array(list(seen.values()), pa.int64())], ["lang", "piece", "n"])
+
+
+def train(labelled: DataFrame, sample: int = SAMPLE_DOCS, most: int = SAMPLE_PIECES, steps: int = STEPS) -> ByteGRU | None:
+    """Fit a network to at most ``sample`` rows of (doc_id, text, lang), chosen by a hash; None without labelled text.
+
+    Their whole texts are counted in tasks; the ``most`` pieces with the largest shares in their languages are learned.
+    """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     ids = draw(known.select("doc_id"), "doc_id", sample)
-    rows = known.join(F.broadcast(ids.distinct()), "doc_id").orderBy("doc_id").select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    seen: dict[str, Counter] = {}
-    for r in rows:
-        for word, n in words(r["text"]).items():
-            for piece in pieces(word):
-                seen.setdefault(r["lang"], Counter())[piece] += n
-    seen = dict(sorted(seen.items()))
-    if not seen:
+    counts = settle(known.join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text").mapInArrow(
+        _count_pieces, "lang string, piece binary, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))  # at most one row per drawn document
+    seen = counts.join(F.broadcast(totals), "lang").select("lang", "piece", (F.col("n") / F.col("total")).alias("share")).orderBy(
+        F.desc("share"), "lang", "piece").limit(most).toArrow().sort_by([("lang", "ascending"), ("piece", "ascending")])
+    if not seen.num_rows:
         return None
-    sequences = [w for c in seen.values() for w in c]
-    labels = np.repeat(np.arange(len(seen)), [len(c) for c in seen.values()])
-    weights = np.concatenate([np.fromiter(c.values(), np.float64) / c.total() for c in seen.values()])  # languages weigh alike
-    net = ByteGRU(list(seen))
-    net.fit(sequences, labels, weights, steps)
+    languages, labels = np.unique(seen["lang"].to_pylist(), return_inverse=True)
+    net = ByteGRU(languages.tolist())
+    net.fit(seen["piece"].to_pylist(), labels, seen["share"].to_numpy(), steps)  # languages weigh alike
     return net
 
 

@@ -118,7 +118,7 @@ def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None)
     """The documents with their ``position`` in the mix.  Rows with a NULL doc_id come last, with a NULL position."""
     order = settle(mix(docs.where("doc_id is not null"), weights).select(F.col("doc_id").alias("_id"), F.col("position").alias("_position")).dropDuplicates(["_id"]))
     return docs.join(order.hint("shuffle_hash"), docs["doc_id"] == order["_id"], "left").select(
-        *[docs[c] for c in docs.columns if c != "position"], F.col("_position").alias("position"))
+        *[docs[c] for c in docs.columns if c != "position"], order["_position"].alias("position"))
 
 
 def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.common import key_runs, settle, table
@@ -31,8 +31,8 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15
 _WORDS_AT_ONCE = 500_000
-_SEEDS = "anchor long, doc_id long, start int, n int, known boolean, windows array<long>"
-_REPEATS = "doc_id long, start int, n int"
+_SEEDS = "anchor long, row long, start int, n int, known boolean, windows array<long>"
+_REPEATS = "row long, start int, n int"
 
 
 def _sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def _seeds(docs: list[int], counts: list[int], words: np.ndarray, length: int) -
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[np.repeat(is_rep, size)].view(np.int64)))
     return pa.record_batch(
         [pa.array(key.view(np.int64)), pa.array(doc), pa.array(start), pa.array(size.astype(np.int32)), pa.array(known), lists],
-        ["anchor", "doc_id", "start", "n", "known", "windows"])
+        ["anchor", "row", "start", "n", "known", "windows"])
 
 
 def _find_seeds(length: int):
@@ -115,7 +115,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ("anchor", np.int64), ("window", np.int64), ("doc", np.int64), ("start", np.int64), ("again", bool), ("told", bool))}
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        doc, start, n, known = (rows[c].to_numpy() for c in ("doc_id", "start", "n", "known"))
+        doc, start, n, known = (rows[c].to_numpy() for c in ("row", "start", "n", "known"))
         alone = pa.compute.list_value_length(rows["windows"]).to_numpy() == 0
         found = [(doc[alone], start[alone].astype(np.int64), n[alone].astype(np.int64))]
         seeds = ~alone
@@ -137,16 +137,20 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = first[e["anchor"][first] == e["anchor"][-1]]
             carried = {k: v[keep] for k, v in e.items()} | {"again": again[keep], "told": again[keep]}
         yield pa.record_batch([pa.array(np.concatenate([f[i] for f in found]).astype(t))
-                               for i, t in enumerate((np.int64, np.int32, np.int32))], ["doc_id", "start", "n"])
+                               for i, t in enumerate((np.int64, np.int32, np.int32))], ["row", "start", "n"])
+
+
+def row_key(doc: str = "") -> Column:
+    """Tells documents apart by id and text, so that a missing or repeated doc_id does no harm."""
+    return F.xxhash64(f"{doc}doc_id", f"{doc}text")
 
 
 def repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, start, n): runs of ``n`` window starts, from word ``start`` on, whose ``length`` words start elsewhere too.
+    """(row, start, n): runs of ``n`` window starts, from word ``start`` on, whose ``length`` words start elsewhere too.
 
-    Words are what lies between ASCII white space.  Rows without text or doc_id have none.
+    ``row`` is the ``row_key`` of the document.  Words are what lies between ASCII white space.  Rows without text have none.
     """
-    seeds = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), "text").mapInArrow(_find_seeds(length), _SEEDS)
+    seeds = docs.where("text is not null").select(row_key().alias("row"), "text").mapInArrow(_find_seeds(length), _SEEDS)
     return seeds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_extend, _REPEATS)
 
 
@@ -177,10 +181,11 @@ def _cut(length: int, digest: bool):
 
 
 def _with_cut(docs: DataFrame, length: int, digest: bool) -> DataFrame:
-    by_doc = settle(repeats(docs, length).groupBy(F.col("doc_id").alias("_repeats_of")).agg(
-        F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_sizes")))
-    joined = docs.join(by_doc.hint("shuffle_hash"), docs["doc_id"] == by_doc["_repeats_of"], "left")
-    return joined.withColumn("_cut", _cut(length, digest)("text", "_starts", "_sizes"))
+    """(doc, cut): each document as a struct, so that no column of its own can clash, and what ``_cut`` makes of it."""
+    by_row = settle(repeats(docs, length).groupBy("row").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes")))
+    joined = docs.select(F.struct("*").alias("doc")).join(by_row.hint("shuffle_hash"), row_key("doc.") == F.col("row"), "left")
+    return joined.select("doc", _cut(length, digest)("doc.text", "starts", "sizes").alias("cut"))
 
 
 def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
@@ -188,13 +193,13 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 
     What is left of a changed text is joined by single spaces; unchanged texts and
     all other columns stay as they are.  Documents of which nothing is left are dropped,
-    unless they had no words before.
+    unless they had no words before.  Repeated rows are copies of each other.
     """
-    cut = _with_cut(docs, length, digest=False).where("_cut.n_removed = 0 or _cut.n_removed < _cut.n_words")
-    return cut.select(*[F.col("_cut.text").alias("text") if c == "text" else docs[c] for c in docs.columns])
+    cut = _with_cut(docs, length, digest=False).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
+    return cut.select(*[F.col("cut.text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many of them lie in repeated passages, and the SHA-256 of the rest."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return _with_cut(docs, WINDOW_WORDS, digest=True).select("doc_id", "_cut.*")
+    return _with_cut(docs, WINDOW_WORDS, digest=True).select("doc.doc_id", "cut.*")

@@ -37,7 +37,7 @@ def docs(spark, texts):
 def test_repeated_passages_match_brute_force(docs, texts):
     length, split = 35, {i: (t or "").encode().split() for i, t in texts.items()}
     seen = Counter(tuple(w[k:k + length]) for w in split.values() for k in range(len(w) - length + 1))
-    got = {r["doc_id"]: r for r in repeats._with_cut(docs, length, digest=True).select("doc_id", "_cut.*").collect()}
+    got = {r["doc_id"]: r for r in repeats._with_cut(docs, length, digest=True).select("doc.doc_id", "cut.*").collect()}
     assert got.keys() == texts.keys()
     for i, w in split.items():
         gone = {k + j for k in range(len(w) - length + 1) if seen[tuple(w[k:k + length])] > 1 for j in range(length)}
