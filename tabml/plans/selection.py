@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.scores import sigmoid
@@ -41,6 +41,8 @@ from tabml.sources.survey import ID, read_table, test_rows
 K = 5
 CACHE = "grid_cache"
 CANDIDATES = "tuning_candidates"
+FIGURES = ("train_mean", "train_std", "val_mean", "val_std")
+SETTING_TOLERANCE = 1e-5  # relative: the cache stores rounded settings
 # The 5 × 5 search grid of rates and penalties.
 SEARCH_GAMMAS = (0.001, 0.01, 0.1, 0.5, 1.0)
 SEARCH_LAMBDAS = (1e-8, 1e-7, 1e-6, 1e-5, 1e-4)
@@ -194,9 +196,10 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Grid searches
 
-def _grid_f1(spark: SparkSession, data_dir: str, cells: list[tuple[float, float]], with_train: bool):
+def _grid_f1(spark: SparkSession, data_dir: str, cells: list[tuple[float, float]], with_train: bool,
+             steps: int = STEPS):
     _, data = fold_data(spark, data_dir)
-    cands = [Candidate(lam, gamma, balanced=True) for gamma, lam in cells]
+    cands = [Candidate(lam, gamma, steps, balanced=True) for gamma, lam in cells]
     out = train_candidates(data, cands)
     scores = fold_scores(data.rows, data.features, out.weights, len(cands), K, with_train)
     scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
@@ -242,68 +245,69 @@ def cached_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cached_cells(spark, data_dir)
 
 
+def same_setting(stored: str, wanted: str) -> Column:
+    """Whether a rounded setting from the cache stands for the wanted one; 0 only for 0."""
+    return F.abs(F.col(stored) - F.col(wanted)) <= SETTING_TOLERANCE * F.abs(F.col(wanted))
+
+
 def grid_work_left(spark: SparkSession, data_dir: str, n_folds: int = K) -> DataFrame:
     """Requested (gamma, lambda_, max_iters) cells with no cached result at ``n_folds`` folds."""
-    wanted = read_table(spark, data_dir, CANDIDATES).filter(F.col("lambda_").isNotNull()).select(
+    wanted = read_table(spark, data_dir, CANDIDATES).filter(F.col("lambda_").isNotNull() & ~F.isnan("lambda_")).select(
         "gamma", "lambda_", F.col("max_iters").cast("int")
     ).distinct()
     done = read_table(spark, data_dir, CACHE).filter(F.col("n_folds") == n_folds).select(
-        "gamma", "lambda_", F.col("max_iters").cast("int")
+        F.col("gamma").alias("_gamma"), F.col("lambda_").alias("_lambda"), F.col("max_iters").cast("int").alias("_iters")
     )
-    return wanted.join(done, ["gamma", "lambda_", "max_iters"], "left_anti")
+    is_done = (F.col("max_iters") == F.col("_iters")) & same_setting("_gamma", "gamma") & same_setting("_lambda", "lambda_")
+    return wanted.join(done, is_done, "left_anti")
 
 
 def train_val_grid(spark: SparkSession, data_dir: str, steps: int = STEPS,
-                   cache_out: str | None = None) -> DataFrame:
+                   cache_in: str | None = None, cache_out: str | None = None) -> DataFrame:
     """Train and validation F1 (mean and sample std over folds) for every γ × λ cell.
 
-    Cells already cached for this step count and fold count are reused; the
-    others are trained together, and the merged cache (old rows plus the new
-    cells) is written as a new table version to ``cache_out``.
+    If the results cache (``cache_in``, by default the data folder's) holds every
+    cell for this step and fold count, its latest figures are returned.
+    Otherwise all cells are trained together, so figures of different runs never
+    mix, and the cache with the new cells is written to ``cache_out``: give it as
+    ``cache_in`` to later runs.
     """
     cells = [(g, lam) for g in grid_gammas() for lam in grid_lambdas()]
-    cached = final_cells(read_table(spark, data_dir, CACHE), steps)
-    have = {(r["gamma"], r["lambda_"]): r for r in cached.collect()}
-    todo = [c for c in cells if c not in have]
-    computed = {}
-    if todo:
-        f1 = _grid_f1(spark, data_dir, todo, with_train=True)
-        acc: dict[tuple[int, str], list[float]] = {}
-        for r in f1:
-            acc.setdefault((r["cand"], r["part"]), []).append(r["f1"])
-        for i, cell in enumerate(todo):
-            tr, va = acc.get((i, "train"), []), acc.get((i, "val"), [])
-            computed[cell] = (float(np.mean(tr)), float(np.std(tr, ddof=1)),
-                              float(np.mean(va)), float(np.std(va, ddof=1)))
-    rows = []
-    for cell in cells:
-        if cell in have:
-            r = have[cell]
-            rows.append((*cell, r["train_mean"], r["train_std"], r["val_mean"], r["val_std"]))
-        else:
-            rows.append((*cell, *computed[cell]))
+    cache = spark.read.parquet(cache_in) if cache_in else read_table(spark, data_dir, CACHE)
+    grid = spark.createDataFrame(cells, "cell_gamma double, cell_lambda double")
+    latest = F.max_by(F.struct(*FIGURES), F.struct("run_at", "val_mean", "train_mean")).alias("r")
+    cached = cache.join(F.broadcast(grid), belongs_to_cell(steps, K)).groupBy("cell_gamma", "cell_lambda").agg(latest)
+    rows = cached.select("cell_gamma", "cell_lambda", "r.*").collect()
     schema = "gamma double, lambda_ double, train_mean double, train_std double, val_mean double, val_std double"
+    if len(rows) == len(cells):
+        if cache_out:
+            save(cache.write, cache_out)
+        return spark.createDataFrame([tuple(r) for r in rows], schema)
+    acc: dict[tuple[int, str], list[float]] = {}
+    for r in _grid_f1(spark, data_dir, cells, with_train=True, steps=steps):
+        acc.setdefault((r["cand"], r["part"]), []).append(r["f1"])
+    rows = [(*cell, *[float(f) for part in ("train", "val") for f in (np.mean(acc[i, part]), np.std(acc[i, part], ddof=1))])
+            for i, cell in enumerate(cells)]
     result = spark.createDataFrame(rows, schema)
-    if computed:
-        new = result.join(spark.createDataFrame(list(computed), "gamma double, lambda_ double"),
-                          ["gamma", "lambda_"])
-        upsert_cache(read_table(spark, data_dir, CACHE), new, steps, K,
-                     cache_out or new_work_path(spark, CACHE))
-    elif cache_out:
-        save(read_table(spark, data_dir, CACHE).write, cache_out)
+    upsert_cache(cache, result, steps, K, cache_out or new_work_path(spark, CACHE))
     return result
 
 
+def belongs_to_cell(steps: int, n_folds: int) -> Column:
+    """Whether a cache row holds a result of the cell (cell_gamma, cell_lambda) for this step and fold count."""
+    return ((F.col("max_iters") == steps) & (F.col("n_folds") == n_folds)
+            & same_setting("gamma", "cell_gamma") & same_setting("lambda_", "cell_lambda"))
+
+
 def upsert_cache(cache: DataFrame, new: DataFrame, steps: int, n_folds: int, path: str) -> DataFrame:
-    """Write ``cache`` with ``new`` cells replacing rows of the same key; returns the written table."""
-    keys = ["gamma", "lambda_", "max_iters", "n_folds"]
+    """Write ``cache`` with ``new`` cells replacing the rows that belong to them; returns the written table."""
     fresh = new.select(
         "gamma", "lambda_", F.lit(steps).cast("int").alias("max_iters"), F.lit(n_folds).cast("int").alias("n_folds"),
-        "train_mean", "train_std", "val_mean", "val_std", F.current_timestamp().alias("run_at"),
+        *FIGURES, F.current_timestamp().alias("run_at"),
     )
-    kept = cache.select(*fresh.columns).join(fresh.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(fresh)
-    save(merged.write, path)
+    replaced = new.select(F.col("gamma").alias("cell_gamma"), F.col("lambda_").alias("cell_lambda"))
+    kept = cache.select(*fresh.columns).join(F.broadcast(replaced), belongs_to_cell(steps, n_folds), "left_anti")
+    save(kept.unionByName(fresh).write, path)
     return cache.sparkSession.read.parquet(path)
 
 
