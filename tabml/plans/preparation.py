@@ -577,7 +577,7 @@ def guess_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Label-scored polynomial terms
 
-def _standardized_inputs(rows: DataFrame, base: DataFrame, feats: list[str]):
+def _standardized_inputs(base: DataFrame, feats: list[str]):
     """Continuous answers filled as ``impute`` fills them and z-scored, plus the
     PCA block's component scores: two lists of (name, expression)."""
     cont = _continuous(base, feats)
@@ -647,17 +647,13 @@ def term_sums(rows: DataFrame, names: list[str], cands: list[tuple[str, str]]) -
     }
 
 
-def poly_supervised_plan(rows: DataFrame, base: DataFrame, feats: list[str], top_k_pairs: int = 256,
+def poly_supervised_plan(named: DataFrame, names: list[str], top_k_pairs: int = 256,
                          min_abs_corr: float = 0.0) -> list[tuple]:
-    """Squares of every input and products within and across the two groups,
+    """Squares of every input ``names`` and products of every two of them,
     scored by |r(term, y)|·N/(N − 1) (0 for a constant term) in one aggregate.
     Keeps terms scoring at least ``min_abs_corr``; only products are capped, to
     the ``top_k_pairs`` best.  Squares come first by score, then products in
     candidate order."""
-    group_a, group_b = _standardized_inputs(rows, base, feats)
-    inputs = group_a + group_b
-    named = rows.select(F.col("y").cast("double").alias("y"), *[e.alias(n) for n, e in inputs])
-    names = [n for n, _ in inputs]
     squares = [(n, n) for n in names]
     products = [(names[i], names[j]) for i in range(len(names)) for j in range(i + 1, len(names))]
     cands = squares + products
@@ -679,10 +675,22 @@ def poly_supervised_plan(rows: DataFrame, base: DataFrame, feats: list[str], top
     return sq + pr
 
 
-def poly_supervised(spark: SparkSession, data_dir: str, top_k_pairs: int = 256, min_abs_corr: float = 0.0) -> DataFrame:
-    """Degree-two terms of the continuous answers and PCA scores chosen by their label score."""
-    rows = labelled_rows(spark, data_dir)
+def supervised_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Labelled rows as id, y and the standardised continuous answers and PCA scores, and the names of these."""
     base = train_rows(spark, data_dir, keep_nan=True)
-    terms = poly_supervised_plan(rows, base, answer_columns(base), top_k_pairs, min_abs_corr)
-    return spark.createDataFrame([(i + 1, a, b, k, float(s)) for i, (a, b, k, s) in enumerate(terms)],
-                                 "position int, a string, b string, kind string, score double")
+    group_a, group_b = _standardized_inputs(base, answer_columns(base))
+    inputs = group_a + group_b
+    rows = labelled_rows(spark, data_dir).select(ID, F.col("y").cast("double").alias("y"), *[e.alias(n) for n, e in inputs])
+    return rows, [n for n, _ in inputs]
+
+
+def append_terms(rows: DataFrame, terms: list[tuple]) -> DataFrame:
+    """``rows`` with a column for each term: ``<a>_squared`` or ``<a>_times_<b>``."""
+    return rows.select("*", *[(F.col(a) * F.col(b)).alias(f"{a}_squared" if kind == "square" else f"{a}_times_{b}")
+                              for a, b, kind, _ in terms])
+
+
+def poly_supervised(spark: SparkSession, data_dir: str, top_k_pairs: int = 256, min_abs_corr: float = 0.0) -> DataFrame:
+    """Labelled rows with their standardised inputs and the degree-two terms chosen by label score, best squares first."""
+    rows, names = supervised_inputs(spark, data_dir)
+    return append_terms(rows, poly_supervised_plan(rows, names, top_k_pairs, min_abs_corr))
