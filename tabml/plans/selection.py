@@ -448,6 +448,7 @@ SWEEP_GAMMAS = tuple(10 ** (-3 + 0.75 * k) for k in range(5))
 SWEEP_LAMBDAS = tuple(10 ** (-8 + 0.75 * k) for k in range(5))
 RIDGE_LAMBDAS = tuple(10 ** (-10 + 2.0 * k) for k in range(5))
 LEAST_SQUARES_LAMBDA = 1e-10
+DIVERGED = 1e100
 
 
 def _geo_mean(values) -> float:
@@ -499,20 +500,47 @@ def _linear_fold_weights(data: GradientData, settings: list[tuple[str, float]],
     return out
 
 
+def _stochastic_fold_weights(rows: DataFrame, names: list[str], gammas: tuple[float, ...], k: int, steps: int) -> np.ndarray:
+    """Weights (D, G·k) of stochastic squared-error descent, one hash-drawn row per step.
+
+    ``2 · steps`` rows are drawn once, as a top-k by a hash of the id.  Each fold's
+    model steps through those outside its fold, starting again when they run out.
+    A rate at which descent diverges keeps the last weights below ``DIVERGED``.
+    """
+    drawn = rows.orderBy(F.xxhash64(ID), ID).limit(2 * steps).select("fold", "y", *names).toPandas()
+    x, t, fold = drawn[names].to_numpy(float), np.where(drawn["y"] == 1, 1.0, -1.0), drawn["fold"].to_numpy()
+    out = np.zeros((len(names), len(gammas) * k))
+    for s, gamma in enumerate(gammas):
+        for f in range(k):
+            w = np.zeros(len(names))
+            for i in np.resize(np.flatnonzero(fold != f), steps):
+                new = w + gamma * x[i] * (t[i] - x[i] @ w)
+                if np.abs(new).max() > DIVERGED:
+                    break
+                w = new
+            out[:, s * k + f] = w
+    return out
+
+
 def model_sweep(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Mean CV F1 against γ or λ for each trainer family, and each family's best setting.
 
     Linear families (least squares, ridge, squared-error descent) are fitted
-    from per-fold Gram matrices and judged by the F1 of Xw ≥ 0; logistic
+    from per-fold Gram matrices, stochastic descent from drawn rows, and all are
+    judged by the F1 of Xw ≥ 0; logistic
     families (plain and L2, class-weighted) train together in one batched run
     and are judged by F1 at each fold's own best threshold.  The swept
     parameter runs over a log grid; the other sits at its range's geometric mean.
     """
-    _, data = fold_data(spark, data_dir)
+    recipe, design = labelled_design(spark, data_dir)
+    folded = stratified_folds(design, "y", K)
+    data = GradientData(folded, recipe.names, "y", "fold")
     lin = ([("least_squares", "lambda_", "ridge", LEAST_SQUARES_LAMBDA)]
            + [("ridge", "lambda_", "ridge", lam) for lam in RIDGE_LAMBDAS]
            + [("linear_gd", "gamma", "gd", g) for g in SWEEP_GAMMAS])
     w_lin = _linear_fold_weights(data, [(kind, v) for _, _, kind, v in lin], K, steps)
+    lin += [("linear_sgd", "gamma", "sgd", g) for g in SWEEP_GAMMAS]
+    w_lin = np.hstack([w_lin, _stochastic_fold_weights(folded, recipe.names, SWEEP_GAMMAS, K, steps)])
     lin_scores = fold_scores(data.rows, data.features, w_lin, len(lin), K)
     pred = (F.col("p") >= 0.5).cast("int")
     lin_f1 = confusion_counts(lin_scores, ["cand", "fold"], pred, n="n").select("cand", "fold", *metric_columns())
