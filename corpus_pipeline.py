@@ -13,7 +13,7 @@ from tabml.llm.common import settle, table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return quality.drop_low_quality(docs, table(spark, data_dir, "labels"))
+    return quality.drop_low_quality(docs, quality.wanted(table(spark, data_dir, "labels")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """A quality classifier by co-training of two views of a document.
 
-One classifier sees the text (which bytes it uses and how its words repeat), the other the page's
-metadata (source, language, length and lines).  Over several rounds each labels the unlabelled
-documents it is surest of, for the other to learn from.  A regression on labelled documents
-that neither has trained on then calibrates both and combines them into one probability.
+One classifier sees the text: which bytes it uses, how its words repeat, and how often it has the
+words that tell good labelled documents from bad ones.  The other sees the page's metadata: source,
+language, length and lines.  Over several rounds each labels the unlabelled documents it is surest of,
+for the other to learn from.  A regression on labelled documents that neither has trained on then
+calibrates both and combines them into one probability.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -16,23 +19,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import draw, table
+from tabml.llm.common import draw, settle, table
 
 LABELLED_DOCS = 8000
 UNLABELLED_DOCS = 8000
+TELLING_WORDS = 200
 ROUNDS = 4
 SURE = 0.98
 REJECT_BELOW = 0.5
 _SLOTS = 32
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def text_view(text: str | None) -> np.ndarray:
-    """Shares of each byte value, and of words that are repeated in the text or follow themselves."""
+def text_view(text: str | None, telling: list[str]) -> np.ndarray:
+    """Shares of each byte value, of words that are repeated in the text or follow themselves, and of each telling word."""
     raw = (text or "").encode("utf-8", "replace")
     words = raw.split()
     n = max(1, len(words))
     use = np.sqrt(np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / max(1, len(raw)))
-    return np.concatenate([use, [1 - len(set(words)) / n, sum(map(bytes.__eq__, words, words[1:])) / n, np.log1p(len(raw) / n)]])
+    found = Counter(_LETTERS.findall((text or "").lower()))
+    shares = np.sqrt(np.array([found[w] for w in telling], float) / max(1, found.total()))
+    return np.concatenate([use, [1 - len(set(words)) / n, sum(map(bytes.__eq__, words, words[1:])) / n, np.log1p(len(raw) / n)], shares])
 
 
 def metadata_view(source: str | None, lang: str | None, text: str | None) -> np.ndarray:
@@ -43,8 +50,8 @@ def metadata_view(source: str | None, lang: str | None, text: str | None) -> np.
     return out
 
 
-def _views(text: pd.Series, source: pd.Series, lang: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    return np.stack([text_view(t) for t in text]), np.stack([metadata_view(*r) for r in zip(source, lang, text)])
+def _views(text: pd.Series, source: pd.Series, lang: pd.Series, telling: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack([text_view(t, telling) for t in text]), np.stack([metadata_view(*r) for r in zip(source, lang, text)])
 
 
 @dataclass
@@ -94,28 +101,47 @@ def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np
     return *models, Logistic.fit(np.column_stack([m.logit(v[rest]) for m, v in zip(models, views)]), y[rest], ridge=0.1)
 
 
+def wanted(labels: DataFrame) -> DataFrame:
+    """Labels that call a document good only if it is not toxic either."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("quality"))
+
+
+def telling_words(rows: DataFrame, known: DataFrame, most: int = TELLING_WORDS) -> list[str]:
+    """The words whose presence differs most between good and bad labelled documents, by chi-squared."""
+    total, good = known.agg(F.count("*"), F.sum("_quality")).first()
+    words = rows.join(F.broadcast(known), "doc_id").select(
+        "_quality", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    counts = words.where("word != ''").groupBy("word").agg(F.count("*").alias("n"), F.sum("_quality").alias("good")).where("n >= 5")
+    surprise = F.pow(F.col("good") - F.col("n") * F.lit((good or 0) / max(1, total)), 2) / (F.col("n") * (1 - F.col("n") / F.lit(total + 1)))
+    return [r["word"] for r in counts.orderBy(surprise.desc(), "word").limit(most).collect()]
+
+
 def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCS, unlabelled: int = UNLABELLED_DOCS):
-    """Co-train on bounded samples, chosen by a hash of the id; None if the labels are not of both kinds."""
+    """The telling words and the co-trained models, from bounded samples chosen by a hash of the id.
+
+    None if the labels are not of both kinds.
+    """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
     rows = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"))
     # Ids are drawn before texts are fetched; both id lists are bounded by the sample sizes.
-    known = draw(rows.select("doc_id").join(marks, "doc_id"), "doc_id", labelled)
+    known = settle(draw(rows.select("doc_id").distinct().join(marks, "doc_id"), "doc_id", labelled))
+    telling = telling_words(rows, known)
     other = draw(rows.select("doc_id").join(marks, "doc_id", "left_anti").where("doc_id is not null"), "doc_id", unlabelled)
     ids = known.unionByName(other.withColumn("_quality", F.lit(None).cast("int"))).distinct()
-    seen = F.pandas_udf(lambda t, s, g: pd.Series(list(np.concatenate(_views(t, s, g), 1).astype(np.float32))), "array<float>")
+    seen = F.pandas_udf(lambda t, s, g: pd.Series(list(np.concatenate(_views(t, s, g, telling), 1).astype(np.float32))), "array<float>")
     got = rows.join(F.broadcast(ids), "doc_id").select("doc_id", "_quality", seen("text", "source", "lang").alias("x")).toArrow().sort_by("doc_id")
     y = got["_quality"].to_numpy().astype(float)
     if not 0 < np.nansum(y) < (~np.isnan(y)).sum():
         return None
-    x, is_known, cut = got["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1), ~np.isnan(y), 259
-    return co_train((x[is_known, :cut], x[is_known, cut:]), y[is_known], (x[~is_known, :cut], x[~is_known, cut:]))
+    x, is_known, cut = got["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1), ~np.isnan(y), len(text_view("", telling))
+    return telling, co_train((x[is_known, :cut], x[is_known, cut:]), y[is_known], (x[~is_known, :cut], x[~is_known, cut:]))
 
 
-def quality_score(models):
+def quality_score(telling: list[str], models: tuple[Logistic, Logistic, Logistic]):
     """A column function of (text, source, lang): calibrated scores of both views and the combined probability of good quality."""
     @F.pandas_udf("text_score double, metadata_score double, quality double")
     def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        logits = np.column_stack([m.logit(v) for m, v in zip(models, _views(text, source, lang))])
+        logits = np.column_stack([m.logit(v) for m, v in zip(models, _views(text, source, lang, telling))])
         alone = 1 / (1 + np.exp(-logits))
         return pd.DataFrame({"text_score": alone[:, 0], "metadata_score": alone[:, 1], "quality": 1 / (1 + np.exp(-models[2].logit(logits)))})
 
@@ -124,15 +150,15 @@ def quality_score(models):
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, reject_below: float = REJECT_BELOW) -> DataFrame:
     """The documents that the classifier does not reject; all columns stay.  Without labels of both kinds all stay."""
-    models = train(docs, labels)
-    return docs if models is None else docs.where(quality_score(models)["quality"] >= reject_below)
+    trained = train(docs, labels)
+    return docs if trained is None else docs.where(quality_score(*trained)["quality"] >= reject_below)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document and whether it is kept; NULL scores if there are no labels of both kinds."""
     docs = table(spark, data_dir, "documents")
-    models = train(docs, table(spark, data_dir, "labels"))
-    if models is None:
+    trained = train(docs, wanted(table(spark, data_dir, "labels")))
+    if trained is None:
         scores = [F.lit(None).cast("double").alias(c) for c in ("text_score", "metadata_score", "quality")]
         return docs.select("doc_id", *scores, F.lit(True).alias("kept"))
-    return docs.select("doc_id", quality_score(models).alias("s")).select("doc_id", "s.*", (F.col("s.quality") >= REJECT_BELOW).alias("kept"))
+    return docs.select("doc_id", quality_score(*trained).alias("s")).select("doc_id", "s.*", (F.col("s.quality") >= REJECT_BELOW).alias("kept"))

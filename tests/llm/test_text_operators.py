@@ -149,6 +149,19 @@ def test_quality_classifier_rejects_junk_and_keeps_clean_texts(spark):
     assert quality.drop_low_quality(docs, labels.where("quality = 1")).count() == 362
 
 
+def test_quality_classifier_rejects_toxic_texts(spark):
+    # Made-up texts; "grobble" stands for an insult.
+    rng = random.Random(2)
+    texts = [words(rng, 80) for _ in range(400)]
+    for t in texts[300:]:
+        for i in rng.sample(range(80), 2):
+            t[i] = "Grobble,"
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", None) for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, 1, int(i >= 300)) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.drop_low_quality(docs, quality.wanted(labels)).collect()}
+    assert kept == set(range(300))
+
+
 def test_quotes_link_messages(spark):
     # Made-up turns for this test.
     rows = [(1, 0, "user", "Where is the key?\nI need it."), (1, 1, "user", "On Monday someone wrote:\n> where is  the KEY\nUnder the mat."),
