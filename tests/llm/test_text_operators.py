@@ -152,9 +152,9 @@ def test_quality_classifier_rejects_junk_and_keeps_clean_texts(spark):
 def test_quality_classifier_rejects_toxic_texts(spark):
     # Made-up texts; "grobble" stands for an insult.
     rng = random.Random(2)
-    texts = [words(rng, 80) for _ in range(400)]
+    texts = [words(rng, rng.randrange(40, 160)) for _ in range(400)]  # metadata say nothing
     for t in texts[300:]:
-        for i in rng.sample(range(80), 2):
+        for i in rng.sample(range(40), 2):
             t[i] = "Grobble,"
     docs = spark.createDataFrame([(i, " ".join(t), "en", "s", None) for i, t in enumerate(texts)], DOCS)
     labels = spark.createDataFrame([(i, 1, int(i >= 300)) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
