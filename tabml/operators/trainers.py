@@ -157,59 +157,79 @@ def train_models(
 
 
 @dataclass
-class AcceleratedResult:
-    weights: np.ndarray
-    loss: float
-    steps: int
-    curvature: list[float]
-    history: list[dict]
+class AcceleratedRuns:
+    weights: np.ndarray  # (D, M)
+    final: PassResult    # sums at the returned weights
+    steps: np.ndarray
+    history: list[dict]  # per step, arrays over the models
 
 
-def train_accelerated(
+def train_accelerated_models(
     data: GradientData,
     lam: float,
+    holdout: np.ndarray,
+    used: np.ndarray | None = None,
     max_steps: int = 400,
     tol: float = 1e-8,
     l_max: float = 1e8,
     l_init: float = 1.0,
-    holdout: int = -1,
-) -> AcceleratedResult:
-    """Nesterov descent that estimates its step size 1/L from gradient changes.
+) -> AcceleratedRuns:
+    """Nesterov descent that estimates its step size 1/L from gradient changes, for M models side by side.
 
     x = y = 0, L = m = ``l_init``.  Each step: clip L to [1e-10, L_max];
     x' = y − ∇f(y)/L; α = clip((√L − √m)/(√L + √m), 0, 0.999);
     y' = x' + α(x' − x); the secant c = ‖∇f(y') − ∇f(y)‖/‖y' − y‖ raises L
-    and lowers m; stop once ‖∇f(y')‖ < tol.  Returns x.
+    and lowers m; a model stops once ‖∇f(y')‖ < tol.  Returns x.
+
+    ``holdout`` is each model's left-out group; ``used`` (D×M) marks the features
+    each model may use, the weights of the others stay 0.
     """
-    d = len(data.features)
-    lam_v = np.array([lam])
-    hv = np.array([holdout])
-    x = np.zeros((d, 1))
-    y = x.copy()
-    big_l = small_m = float(l_init)
-    gy = data.run(y, hv, losses=False).gradient(y, lam_v)
-    curv: list[float] = []
+    holdout = np.asarray(holdout)
+    lams = np.full(len(holdout), lam)
+    x = np.zeros((len(data.features), len(holdout)))
+    used = np.ones_like(x) if used is None else np.asarray(used, dtype=float)
+
+    def gradient(w: np.ndarray) -> np.ndarray:
+        return data.run(w, holdout, losses=False).gradient(w, lams) * used
+
+    y, gy = x, gradient(x)
+    big_l = small_m = np.full(len(holdout), float(l_init))
+    live = np.ones(len(holdout), dtype=bool)
+    steps = np.zeros(len(holdout), dtype=int)
     history: list[dict] = []
-    steps = 0
-    for k in range(max_steps):
-        big_l = min(max(big_l, 1e-10), l_max)
-        x_new = y - gy / big_l
-        sl, sm = math.sqrt(big_l), math.sqrt(max(small_m, 0.0))
-        alpha = min(max((sl - sm) / (sl + sm), 0.0), 0.999)
-        y_new = x_new + alpha * (x_new - x)
-        gy_new = data.run(y_new, hv, losses=False).gradient(y_new, lam_v)
-        dist = float(np.linalg.norm(y_new - y))
-        if dist > 1e-12:
-            c = float(np.linalg.norm(gy_new - gy)) / dist
-            big_l = max(big_l, c)
-            if c > 1e-12:
-                small_m = min(small_m, c)
+    while live.any() and len(history) < max_steps:
+        big_l = np.clip(big_l, 1e-10, l_max)
+        sl, sm = np.sqrt(big_l), np.sqrt(small_m)
+        alpha = np.clip((sl - sm) / (sl + sm), 0.0, 0.999)
+        x_new = np.where(live, y - gy / big_l, x)
+        y_new = np.where(live, x_new + alpha * (x_new - x), y)
+        gy_new = gradient(y_new)
+        dist = np.linalg.norm(y_new - y, axis=0)
+        moved = dist > 1e-12
+        c = np.where(moved, np.linalg.norm(gy_new - gy, axis=0) / np.where(moved, dist, 1.0), 0.0)
+        big_l = np.maximum(big_l, c)
+        small_m = np.where(c > 1e-12, np.minimum(small_m, c), small_m)
         x, y, gy = x_new, y_new, gy_new
-        steps = k + 1
-        curv.append(big_l)
-        gnorm = float(np.linalg.norm(gy))
-        history.append({"step": steps, "grad_norm": gnorm, "L": big_l, "m": small_m, "momentum": alpha})
-        if gnorm < tol:
-            break
-    final = data.run(x, hv)
-    return AcceleratedResult(x[:, 0], float(final.train_loss()[0]), steps, curv, history)
+        steps = steps + live
+        norm = np.linalg.norm(gy, axis=0)
+        history.append({"grad_norm": norm, "L": big_l, "m": small_m, "momentum": alpha})
+        live = live & (norm >= tol)
+    return AcceleratedRuns(x, data.run(x, holdout), steps, history)
+
+
+@dataclass
+class AcceleratedResult:
+    weights: np.ndarray
+    loss: float
+    steps: int
+    curvature: list[float]
+    history: list[dict]
+
+
+def train_accelerated(data: GradientData, lam: float, max_steps: int = 400, tol: float = 1e-8,
+                      l_max: float = 1e8, l_init: float = 1.0, holdout: int = -1) -> AcceleratedResult:
+    """One model of ``train_accelerated_models`` on all features."""
+    runs = train_accelerated_models(data, lam, np.array([holdout]), None, max_steps, tol, l_max, l_init)
+    history = [{"step": i + 1} | {k: float(v[0]) for k, v in h.items()} for i, h in enumerate(runs.history)]
+    return AcceleratedResult(runs.weights[:, 0], float(runs.final.train_loss()[0]), int(runs.steps[0]),
+                             [h["L"] for h in history], history)
