@@ -83,24 +83,26 @@ class PassResult:
 
 def partial_sums(x: np.ndarray, y: np.ndarray, c: np.ndarray, g: np.ndarray, w: np.ndarray,
                  holdout: np.ndarray, losses: bool = True) -> np.ndarray:
-    """The flat pass sums of one block of rows under weights w (D×M); the loss sums
-    are left at 0 unless ``losses``."""
+    """The flat pass sums of one block of rows under weights w (D×M); all sums but
+    the gradients and training class counts are left at 0 unless ``losses``."""
     d, m = w.shape
     t = (g[:, None] != holdout[None, :]).astype(float)
-    v = 1.0 - t
     z = x @ w
     p = 1.0 / (1.0 + np.exp(-np.clip(z, -Z_CLIP, Z_CLIP)))
     yy = y[:, None]
     ct = c[:, None] * t
-    cv = c[:, None] * v
-    r = p - yy
-    g1 = x.T @ (r * ct * yy)
-    g0 = x.T @ (r * ct * (1.0 - yy))
-    if losses:
-        ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
-        sp = np.logaddexp(0.0, z) - yy * z
-    else:
-        ce = sp = np.zeros_like(z)
+    r = (p - yy) * ct
+    # Each row adds to the gradient of its own class only.
+    one = y == 1.0
+    g1 = x[one].T @ r[one]
+    g0 = x[~one].T @ r[~one]
+    if not losses:
+        acc = np.zeros((len(_SCALARS), m))
+        acc[0], acc[1] = ct[one].sum(0), ct[~one].sum(0)
+        return np.concatenate([g1.ravel(), g0.ravel(), acc.ravel()])
+    cv = c[:, None] * (1.0 - t)
+    ce = -(yy * np.log(p + LOG_EPS) + (1.0 - yy) * np.log(1.0 - p + LOG_EPS))
+    sp = np.logaddexp(0.0, z) - yy * z
     pred = (p >= 0.5).astype(float)
     acc = np.stack(
         [
@@ -194,8 +196,8 @@ class GradientData:
         return self._views[k]
 
     def run(self, w: np.ndarray, holdout: np.ndarray, losses: bool = True) -> PassResult:
-        """One pass for weights ``w`` (D×M) and per-model holdout groups (M,); the
-        loss sums are computed only when ``losses``."""
+        """One pass for weights ``w`` (D×M) and per-model holdout groups (M,); losses
+        and confusion counts are computed only when ``losses``."""
         w = np.asarray(w, dtype=float)
         if w.ndim == 1:
             w = w[:, None]
