@@ -145,12 +145,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group; all columns stay as they are.
+    """Keep one row of each group, the one with the smallest doc_id; all columns stay as they are.
 
-    Rows with a NULL doc_id cannot be told apart and stay.
+    Every row is numbered, so repeated rows and rows with a NULL doc_id are copies like any other,
+    and different texts under one doc_id stay apart.
     """
-    extra = near_duplicate_groups(docs, shingle_words, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, radius)
+    grouped = settle(groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"))
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    extra = settle(grouped.select("row").join(first.select("first.row"), "row", "left_anti"))
+    return rows.join(extra, "row", "left_anti").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_filters_keep_columns_and_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (1, 1), (5, 0), (6, None), (99, 0)], "doc_id long, quality int")
     clean = contamination.drop_contaminated(odd, bench)
     assert kept(clean) == {1: 2, None: 1, 4: 1, 5: 1, 6: 1}  # 7 goes with the text that holds the item
-    assert kept(simhash.drop_near_duplicates(odd))[1] == 2
+    assert kept(simhash.drop_near_duplicates(odd))[1] == 1
     for out in (clean, simhash.drop_near_duplicates(odd), quality.drop_low_quality(odd, labels), repeats.remove_repeats(odd)):
         assert out.columns == odd.columns
         assert all(r[c] == c for r in out.collect() for c in CLASHING)
@@ -39,6 +39,14 @@ def test_repeats_tell_rows_of_one_id_apart(odd):
     assert texts == {(2, "two"), (3, "three"), (None, "none"), (4, None), (5, ""), (7, "w"), (7, "other")}
 
 
+def test_a_document_that_occurs_twice_is_kept_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (2, texts[2]), (None, texts[2]), (2, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = repeats.remove_repeats(simhash.drop_near_duplicates(docs)).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, texts[0]), (None, texts[1]), (2, texts[2]), (2, texts[3])])
+
+
 def test_every_document_is_in_the_mix(odd):
     out = mixing.mixed_documents(odd)
     assert kept(out) == kept(odd)
