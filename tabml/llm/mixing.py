@@ -5,66 +5,64 @@ the k-th block of a source with weight w may not run before slot floor((k-1)/w)
 must have run by slot ceil(k/w).  Earliest deadline first then keeps every source
 within less than one block of its share at every moment.
 
-Weights are rounded to shares of a cycle of slots, after which the schedule repeats, so
-only one cycle is scheduled, whatever the size of the corpus.  When a source
-runs out, the others share its slots by their weights, in a new cycle: no document is lost.
+Releases and deadlines follow from the exact weights, so the bound holds however many blocks
+there are.  One task works through the slots and holds one block of each source at a
+time.  When a source runs out, the others share its slots by their weights: no document is lost.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.common import settle, table
 
 BLOCK_DOCS = 16
-CYCLE_SLOTS = 1000
-
-
-def shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Whole slots per source, at least one each, in proportion to the weights (largest remainders)."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:max(0, slots - sum(out.values()))]:
-        out[s] += 1
-    return out
-
-
-def cycle(share: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one cycle, by earliest deadline first among the released blocks."""
-    total = sum(share.values())
-    waiting = [(0, -(-total // n), s, 1) for s, n in share.items()]  # release, deadline, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in share}
-    for now in range(total):
-        while waiting and waiting[0][0] <= now:
-            _, deadline, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, k))
-        _, s, k = heapq.heappop(ready)
-        slots[s].append(now)
-        if k < share[s]:
-            heapq.heappush(waiting, (k * total // share[s], -(-(k + 1) * total // share[s]), s, k + 1))
-    return slots
+BATCH_SLOTS = 100_000
+WHOLE = 1 << 60  # weights are whole parts of this, too fine for their rounding to add up
 
 
-def phases(blocks: Mapping[str, int], weights: Mapping[str, float], slots: int) -> list[tuple]:
-    """(source, first block, share, start slot, cycle length, slots in the cycle) until every source has run out."""
-    left, done, start, out = dict(blocks), dict.fromkeys(blocks, 0), 0, []
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[tuple[str, int]]:
+    """(source, block) of each slot in turn, by earliest deadline first among the released blocks."""
+    done = dict.fromkeys(blocks, 0)
+    left = set(blocks)
     while left:
-        share = shares({s: weights[s] for s in left}, max(slots, len(left)))
-        length, plan = sum(share.values()), cycle(share)
-        rounds = min(-(-left[s] // share[s]) for s in left)
-        for s in share:
-            out.append((s, done[s], share[s], start, length, plan[s]))
-            done[s] += min(left[s], rounds * share[s])
-        start += rounds * length
-        left = {s: blocks[s] - done[s] for s in left if blocks[s] > done[s]}
-    return out
+        whole = sum(weights[s] for s in left)
+        share = {s: max(1, int(weights[s] / whole * WHOLE)) if whole else 1 for s in left}
+        total = sum(share.values())
+        waiting = [(0, -(-total // n), s, 1) for s, n in share.items()]  # release, deadline, source, block
+        heapq.heapify(waiting)
+        ready: list[tuple[int, str, int]] = []
+        now = 0
+        while len(left) == len(share):
+            while waiting and waiting[0][0] <= now:
+                _, deadline, s, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (deadline, s, k))
+            _, s, k = heapq.heappop(ready)
+            yield s, done[s]
+            now += 1
+            done[s] += 1
+            if done[s] == blocks[s]:
+                left.remove(s)
+            heapq.heappush(waiting, (k * total // share[s], -(-(k + 1) * total // share[s]), s, k + 1))
+
+
+def _slots(blocks: Mapping[str, int], weights: Mapping[str, float], at_once: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            plan, start = schedule(blocks, weights), 0
+            while part := list(islice(plan, at_once)):
+                sources, numbers = zip(*part)
+                yield pa.record_batch([pa.array(sources, pa.string()), pa.array(numbers, pa.int64()),
+                                       pa.array(range(start, start + len(part)), pa.int64())], ["source", "block", "slot"])
+                start += len(part)
+
+    return run
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -90,28 +88,24 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block: int = BLOCK_DOCS,
-        slots: int = CYCLE_SLOTS) -> DataFrame:
+        slots: int = BATCH_SLOTS) -> DataFrame:
     """(doc_id, source, block, position): the place of every document in the mixed order.
 
     ``weights`` gives each source's share of the mix.  Without it sources are weighted by the
     square root of their document counts, which lifts small sources.  A source without a
     weight gets the smallest one.  NULL counts as a source named "".  Read in the order of
     ``position``, every prefix holds the sources in their target shares, as long as they last.
+    The schedule is written ``slots`` slots at a time.
     """
     rows = settle(numbered(docs))
     counts = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count("*").alias("n")).collect()}
     if weights is None:
         weights = {s: n ** 0.5 for s, n in counts.items()}
     wanted = {s: weights.get(s, min(weights.values())) for s in counts}
-    plan = phases({s: -(-n // block) for s, n in counts.items()}, wanted, slots)
-    schema = "source string, first long, share long, start long, length long, slots array<int>"
-    by_source = docs.sparkSession.createDataFrame(plan, schema).groupBy("source").agg(
-        F.sort_array(F.collect_list(F.struct("first", "share", "start", "length", "slots")), asc=False).alias("phases"))
-    placed = rows.withColumn("block", F.floor(F.col("number") / block)).join(F.broadcast(by_source), "source").withColumn(
-        "phase", F.get(F.filter("phases", lambda p: p["first"] <= F.col("block")), F.lit(0)))
-    k, p = F.col("block") - F.col("phase.first"), F.col("phase")
-    slot = p["start"] + F.floor(k / p["share"]) * p["length"] + F.get(p["slots"], (k % p["share"]).cast("int"))
-    return placed.select("doc_id", "source", "block", (slot * block + F.col("number") % block).alias("position"))
+    plan = settle(docs.sparkSession.range(0, 1, 1, 1).mapInArrow(
+        _slots({s: -(-n // block) for s, n in counts.items()}, wanted, slots), "source string, block long, slot long"))
+    placed = rows.withColumn("block", F.floor(F.col("number") / block)).join(plan, ["source", "block"])
+    return placed.select("doc_id", "source", "block", (F.col("slot") * block + F.col("number") % block).alias("position"))
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:

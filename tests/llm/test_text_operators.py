@@ -90,6 +90,17 @@ def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
     assert sum(done.values()) > 500
 
 
+def test_schedule_keeps_exact_weights_over_many_slots():
+    weights = {"large": 1 / 3, "rare": 0.0004} | {f"s{i}": (2 / 3 - 0.0004) / 18 for i in range(18)}
+    done = Counter()
+    for now, (source, block) in zip(range(1, 60_001), mixing.schedule(dict.fromkeys(weights, 10**6), weights)):
+        assert block == done[source]
+        done[source] += 1
+        assert abs(done[source] - weights[source] * now) < 1
+        if now % 97 == 0:
+            assert all(abs(done[s] - w * now) < 1 for s, w in weights.items())
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy <div>now</div></div>"
             "<article class=\"post\"><h1>A &amp; B</h1><p>One<b>two</b>\n three<br>four<p>Yes.<div id=comments><p>First!</p></div><p>End.</article><footer>f</footer>")
