@@ -3,8 +3,9 @@
 A page is cut into blocks at its block-level tags.  The first pass decides clear blocks:
 those inside menus, footers, adverts, forms and the like are furniture; those with
 many linked words too; what else a declared article holds is text, and so are long blocks
-with enough stop words elsewhere.  In the second pass the short blocks in doubt take
-the label of the nearest decided blocks.
+with enough stop words, wherever they stand.  Long blocks without stop words are furniture only on a page
+whose language the stop words cover.  In the second pass the short blocks in doubt take
+the label of the nearest decided blocks outside furniture; where no text is decided, they are the text.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ auf das dem den der des die ein eine einen er es für im in ist mit nicht sich s
 al como con del el ella en es la las lo los no para pero por que se son su un una y
 """.split())
 
+# Letters of scripts written without spaces; two count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -92,24 +96,27 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
     yield block()
 
 
-def _decide(text: str, linked: int, place: str, declared: bool) -> bool | None:
-    """True for main text, False for furniture, None when in doubt."""
-    if place == "furniture" or linked > LINK_SHARE * len(text):
-        return False
-    if declared:
-        return place == "article"
+def _measure(text: str) -> tuple[int, int]:
+    """The length of a block in words, and how many of them are stop words."""
     words = text.lower().split()
-    if len(words) < LONG_WORDS:
-        return None
-    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+    unspaced = 0 if text.isascii() else len(_UNSPACED.findall(text)) // 2
+    return max(len(words), unspaced), sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
 
 
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in page order, joined by single spaces; empty for a missing page."""
     found = [b for b in blocks(page or "") if b[0]]
-    declared = any(place == "article" for _, _, place in found)
-    first = [_decide(*b, declared) for b in found]
-    decided = [i for i, label in enumerate(first) if label is not None]
+    first: list[bool | None] = [
+        False if place == "furniture" or linked > LINK_SHARE * len(text) else True if place == "article" else None
+        for text, linked, place in found]
+    if None in first:
+        sizes = {i: _measure(b[0]) for i, b in enumerate(found) if first[i] is not False}
+        long = {i: size for i, size in sizes.items() if size[0] >= LONG_WORDS}
+        covered = 2 * sum(n for _, n in long.values()) >= STOP_SHARE * sum(n for n, _ in long.values())
+        for i, (n, stops) in long.items():
+            first[i] = first[i] or stops >= STOP_SHARE * n or not covered
+    decided = [i for i, label in enumerate(first) if label is not None and found[i][2] != "furniture"]
+    no_text = True not in first
     out, after = [], 0
     for i, (text, _, _) in enumerate(found):
         while after < len(decided) and decided[after] < i:
@@ -118,7 +125,7 @@ def main_text(page: str | None) -> str:
         if label is None:
             near = decided[max(0, after - 1):after + 1]
             gap = min((abs(j - i) for j in near), default=0)
-            label = any(first[j] for j in near if abs(j - i) == gap)
+            label = no_text or any(first[j] for j in near if abs(j - i) == gap)
         if label:
             out.append(text)
     return " ".join(out)

@@ -111,6 +111,21 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_main_text_without_help_from_tags_or_stop_words():
+    # Made-up pages.
+    body = "This is the text of the page and it is long enough to be sure of that."
+    teaser = "<article><h2>Read on</h2><p>More of it</p></article>"
+    assert html_text.main_text(f"<nav><a href=/>Home</a></nav><div><p>{body}</p></div>{teaser}<footer>f</footer>").startswith(body)
+    short = "<nav>Home</nav><div><p>First line.</p><p>Second line.</p></div><ul><li><a href=/>menu</a></li></ul><footer>f</footer>"
+    assert html_text.main_text(short) == "First line. Second line."
+    chinese = "今天天气很好，我们一起去公园散步，看见许多花，也听见鸟儿在树上唱歌。"
+    polish = "Wczoraj wieczorem padał deszcz, dlatego dzieci zostały w domu i czytały książki przy ciepłym piecu."
+    for text in (chinese, polish):
+        assert html_text.main_text(f"<nav>Home</nav><p>{text}</p>{teaser}<p>{text}</p><footer>f</footer>").count(text) == 2
+    tags = "garden roses tulips shovel bucket fence gate path stone grass moss fern ivy"
+    assert html_text.main_text(f"<p>{body}</p><p>{tags}</p>") == body
+
+
 def test_url_rules_and_model(spark):
     given = {1: ("HTTP://A.Example.NET/en/1?x", "a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("https://x.net/a#b", "x.net", "/a", "net/", "block"),
              3: ("http://example.com/de/9", "example.com", "/de/9", "example.com/de/", "block"), 4: ("http://notexample.com", "notexample.com", "", None, "allow"),
