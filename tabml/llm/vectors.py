@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,20 +92,8 @@ def _compare(min_cosine: float):
     return run
 
 
-def link_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, sample: int = SAMPLE_VECTORS) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row: vectors of one label with a cosine of ``min_cosine`` or more are linked.
-
-    Rows with a NULL label, and vectors that are NULL, empty, zero, hold NULL or non-finite components or
-    have another length than most, link with nothing.
-    """
-    rows = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
-    finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
-    usable = rows.where(F.col("label").isNotNull() & finite & F.col("vec_id").isNotNull())
-    usual = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if usual is None:
-        return nothing
-    members = settle(usable.where(F.size("vector") == usual["size"]).select("label", "vec_id", F.xxhash64("vector").alias("same"), "vector"))
+def _link_members(members: DataFrame, min_cosine: float, sample: int) -> DataFrame:
+    """(label, same, vector, n_links, component_id) of the distinct vectors among ``members``, which all have one length."""
     distinct = settle(members.groupBy("label", "same", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     drawn = draw(distinct, "id", sample).select("vector").toArrow()
     most = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
@@ -119,12 +108,30 @@ def link_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, sample: int =
     buckets = settle(coded).select("label", "id", "copies", "vector", "chunks", F.posexplode("chunks").alias("number", "chunk")).select(
         F.xxhash64("label", "number", "chunk").alias("bucket"), "id", "copies", "vector", "chunks", "number")
     found = settle(meet_in_buckets(buckets, "bucket", "id", BLOCK).mapInArrow(_compare(min_cosine), "id long, links long, other long"))
-    linked = settle(distinct.select("label", "same", "vector", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
+    return settle(distinct.select("label", "same", "vector", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
         components(found.select(F.col("id").alias("a"), F.col("other").alias("b"))), "id", "left").select(
         "label", "same", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    placed = members.join(linked, ["label", "same", "vector"]).select(
-        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    return placed.union(nothing.join(settle(members.select("vec_id")), "vec_id", "left_anti"))
+
+
+def link_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, sample: int = SAMPLE_VECTORS) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row: vectors of one label and length with a cosine of ``min_cosine`` or more are linked.
+
+    Rows with a NULL label, and vectors that are NULL, empty, zero or hold NULL or non-finite components, link with nothing.
+    """
+    rows = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
+    finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
+    usable = rows.where(F.col("label").isNotNull() & finite & F.col("vec_id").isNotNull())
+    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    sizes = usable.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    placed = []
+    for size in sizes:  # each length has rotations of its own
+        members = settle(usable.where(F.size("vector") == size["size"]).select("label", "vec_id", F.xxhash64("vector").alias("same"), "vector"))
+        placed.append(members.join(_link_members(members, min_cosine, sample), ["label", "same", "vector"]).select(
+            "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")))
+    if not placed:
+        return nothing
+    found = settle(reduce(DataFrame.union, placed))
+    return found.union(nothing.join(found.select("vec_id"), "vec_id", "left_anti"))
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:

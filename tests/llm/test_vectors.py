@@ -24,3 +24,15 @@ def test_links_match_all_cosines(spark, monkeypatch):
     assert (found <= links.sum(1)).all() and found.sum() >= 0.97 * links.sum() > 0
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(900, 906))
     assert got[305]["component_id"] == 0 or not links[305].any()
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for length, n in ((16, 30), (8, 10)):
+        rows += [(len(rows) + i, [float(v) for v in rng.normal(size=length)], 1) for i in range(n)]
+    rows += [(100, rows[3][1], 1), (101, rows[33][1], 1), (102, [2 * v for v in rows[34][1]], 1), (103, [1.0], 1)]
+    got = {r["vec_id"]: r for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert len(got) == len(rows)
+    assert [(got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) for i in (100, 101, 102, 103)] == [
+        (1, 3, False), (1, 33, False), (1, 34, False), (0, 103, True)]
