@@ -3,7 +3,7 @@
 URLs that no rule decides are judged by two variable-order Markov models of characters,
 one of accepted and one of rejected URLs.  Each order is smoothed with the next lower one, and the
 score is the mean log-likelihood difference per character.  The models learn from all URLs
-given; those whose host names a term of ``REJECTED_TERMS`` count as rejected.
+given; those whose host has a word of ``REJECTED_TERMS`` between its dots, hyphens and digits count as rejected.
 
 Everything runs as DataFrame expressions.  URLs that differ only in their digits are one
 pattern, scored once.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,15 @@ from tabml.llm.common import settle, table
 
 # (host, path, verdict): a rule covers the host, all its subdomains and every path that starts with its own.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-# Gambling, adult, pharmacy, spam and tracking hosts: examples of what to reject.
-REJECTED_TERMS = ("casino", "bets", "adult", "pills", "spam", "ads-")
+# Whole words of host names that mark gambling, adult, pharmacy, fraud, spam and advert hosts: examples of what to reject.
+REJECTED_TERMS = tuple("""
+baccarat bet bets betting bingo blackjack bookmaker casino casinos gambling jackpot lottery lotto poker roulette slots sportsbook wager
+adult camgirls cams erotic erotik escort escorts fetish hentai milf naked nude nudes porn porno sex sexo sexy xxx
+cialis levitra pharma pills steroids tramadol viagra xanax
+cracked keygen malware phishing ransomware scam spyware torrent torrents trojan virus warez
+backlinks clickbait payday replica spam spammer
+ad ads adserver adservice advert adverts banners clicktrack doubleclick popunder popup popups
+""".split())
 ORDER = 4
 PRIOR = 2.0  # weight of the lower order's estimate, in characters seen
 SYMBOLS = 34  # letters, 0, . / - _ ^ $ and * for any other: at most 34^4 sequences, so the models can be broadcast
@@ -93,7 +99,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     parts = pages.select(F.col("page_id"), host.alias("host"), path.alias("path"))
     text = F.regexp_replace(F.regexp_replace(F.lower(F.concat("host", "path")), "[0-9]+", "0"), "[^a-z0./_-]", "*")
     parts = parts.withColumn("pattern", text).withColumn(
-        "rejected", reduce(lambda a, b: a | b, [F.col("host").contains(t) for t in rejected_terms], F.lit(False)))
+        "rejected", F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, rejected_terms)).cast("array<string>")))
     patterns = settle(parts.groupBy("pattern", "rejected").agg(F.count("*").alias("n")))
     scores = settle(score_patterns(patterns, markov_models(patterns)))
     cut = scores.where("pattern != ''").agg(

@@ -138,6 +138,14 @@ def test_url_rules_and_model(spark):
     assert all(got[i]["verdict"] == "block" for i in bad) and all(got[i]["verdict"] == "allow" for i in good)
 
 
+def test_url_model_learns_from_whole_words_of_hosts(spark):
+    # Made-up hosts.
+    bad = {i: f"http://{w}.example.com/en/{i}" for i, w in enumerate(["poker-win", "top-porn", "phishing-site", "free-poker"] * 5)}
+    good = {100 + i: f"http://{w}.example.com/en/{i}" for i, w in enumerate(["downloads-x", "alphabets", "museum", "weather"] * 5)}
+    got = urls.filter_urls(spark.createDataFrame(list((bad | good).items()), "page_id long, url string")).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(bad)
+
+
 def test_language_of_held_out_texts(spark, small_dir):
     rows = language.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id")
     held = rows.where("held_out and lang is not null").select("lang", "lang_pred").collect()
