@@ -68,20 +68,23 @@ def running_totals(
     work = df if group_cols else df.withColumn("_grp", F.lit(0))
     work = work.withColumn("_key", key)
 
+    if ordering is None:
+        ordering = [(F.col(c).desc() if descending else F.col(c).asc()) for c in order_cols]
     buckets, groups = _bucket_count(work, gcols, rows_per_bucket or ROWS_PER_BUCKET)
-    if buckets == 1:
-        work = work.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = work.groupBy(*gcols).agg(
-            F.array_sort(
-                F.array_distinct(F.percentile_approx("_key", probs, 10 * buckets))
-            ).alias("_bounds")
-        )
-        work = work.join(small(bounds, groups * buckets), gcols, "left").withColumn(
-            "_bucket",
-            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0)),
-        ).drop("_bounds")
+    if buckets == 1:  # no group needs to be cut
+        whole = Window.partitionBy(*gcols).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return work.select(*df.columns, *[F.sum(c).over(whole).alias(f"cum_{c}") for c in sum_cols])
+
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = work.groupBy(*gcols).agg(
+        F.array_sort(
+            F.array_distinct(F.percentile_approx("_key", probs, 10 * buckets))
+        ).alias("_bounds")
+    )
+    work = work.join(small(bounds, groups * buckets), gcols, "left").withColumn(
+        "_bucket",
+        F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0)),
+    ).drop("_bounds")
 
     totals = work.groupBy(*gcols, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     before = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(
@@ -92,8 +95,6 @@ def running_totals(
         "_bucket",
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    if ordering is None:
-        ordering = [(F.col(c).desc() if descending else F.col(c).asc()) for c in order_cols]
     inside = Window.partitionBy(*gcols, "_bucket").orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -9,6 +9,8 @@ all come from it, and it is never larger than the number of distinct answers.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,34 +137,19 @@ def exact_quantiles(value_counts: DataFrame, probs: dict[str, float]) -> DataFra
     one column per name in ``probs``; features without values are absent.
     """
     vc = value_counts.filter(F.col("value").isNotNull()).select("feature", "value", "n")
-    counts = vc.groupBy("feature").agg(F.sum("n").alias("cnt"))
-    pos_cols = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("cnt") - 1)
-        pos_cols.append(F.struct(F.lit(name).alias("q"), pos.alias("pos")))
-    spots = counts.select("feature", F.explode(F.array(*pos_cols)).alias("s")).select(
-        "feature", F.col("s.q").alias("q"), F.col("s.pos").alias("pos")
-    )
-    wanted = (
-        spots.select("feature", F.floor("pos").cast("long").alias("k"))
-        .union(spots.select("feature", F.ceil("pos").cast("long").alias("k")))
-        .distinct()
-    )
-    stats = order_statistics(vc, wanted)
-    lo = stats.select("feature", F.col("k").alias("klo"), F.col("value").alias("vlo"))
-    hi = stats.select("feature", F.col("k").alias("khi"), F.col("value").alias("vhi"))
-    joined = (
-        spots.withColumn("klo", F.floor("pos").cast("long"))
-        .withColumn("khi", F.ceil("pos").cast("long"))
-        .join(lo, ["feature", "klo"])
-        .join(hi, ["feature", "khi"])
-        .select(
-            "feature",
-            "q",
-            (F.col("vlo") + (F.col("pos") - F.col("klo")) * (F.col("vhi") - F.col("vlo"))).alias("qv"),
-        )
-    )
-    return joined.groupBy("feature").pivot("q", list(probs)).agg(F.first("qv"))
+    spark = value_counts.sparkSession
+    # One row per feature, and a few per feature and quantile: the driver places and interpolates them.
+    spots = {r["feature"]: [p * (r["n"] - 1) for p in probs.values()] for r in vc.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    ranks = sorted({(f, int(end(pos))) for f, at in spots.items() for pos in at for end in (math.floor, math.ceil)})
+    found = order_statistics(vc, spark.createDataFrame(ranks, "feature string, k long")).collect() if ranks else []
+    at_rank = {(r["feature"], r["k"]): r["value"] for r in found}
+
+    def between(feature: str, pos: float) -> float:
+        low, high = at_rank[feature, math.floor(pos)], at_rank[feature, math.ceil(pos)]
+        return low + (pos - math.floor(pos)) * (high - low)
+
+    return spark.createDataFrame([(f, *[between(f, pos) for pos in at]) for f, at in spots.items()],
+                                 ", ".join(["feature string", *[f"`{name}` double" for name in probs]]))
 
 
 def ranked_values(value_counts: DataFrame) -> DataFrame:

@@ -468,18 +468,23 @@ def prune_correlated(spark: SparkSession, data_dir: str, threshold: float = 0.90
     return spark.createDataFrame([(c, bool(k)) for c, k in zip(cont, kept)], "feature string, kept boolean")
 
 
-def poly_unsupervised(spark: SparkSession, data_dir: str, budget: int = 20) -> DataFrame:
-    """Degree-two terms within a budget: squares in column order, then the most
-    inter-correlated pairs (|r| descending, undefined r as 0)."""
-    rows, feats = _train(spark, data_dir)
-    cont = _continuous(rows, feats)
-    terms = [(c, c) for c in cont][:budget]
+def correlated_terms(rows: DataFrame, cols: list[str], budget: int) -> list[tuple[str, str]]:
+    """At most ``budget`` terms of degree two: squares in column order, then the most
+    inter-correlated pairs (|r| descending, undefined r as 0, ties in column order)."""
+    terms = [(c, c) for c in cols][:budget]
     left = budget - len(terms)
-    if left > 0 and len(cont) > 1:
-        pos = {c: i for i, c in enumerate(cont)}
-        pairs = pairwise_moments(rows, cont).filter(F.col("i") < F.col("j")).select("a", "b", "r").collect()
+    if left > 0 and len(cols) > 1:
+        pos = {c: i for i, c in enumerate(cols)}
+        pairs = pairwise_moments(rows, cols).filter(F.col("i") < F.col("j")).select("a", "b", "r").collect()
         pairs.sort(key=lambda r: (-abs(r["r"] or 0.0), pos[r["a"]], pos[r["b"]]))
         terms += [(r["a"], r["b"]) for r in pairs[:left]]
+    return terms
+
+
+def poly_unsupervised(spark: SparkSession, data_dir: str, budget: int = 20) -> DataFrame:
+    """Degree-two terms of the continuous answers, within a budget."""
+    rows, feats = _train(spark, data_dir)
+    terms = correlated_terms(rows, _continuous(rows, feats), budget)
     return spark.createDataFrame([(i + 1, a, b) for i, (a, b) in enumerate(terms)],
                                  "position int, a string, b string")
 
