@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import settle, table
+from tabml.llm.common import row_key, settle, table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -25,9 +25,14 @@ CONTAINMENT = 0.8
 BROADCAST_ROWS = 500_000
 
 
+def word_list(text: Column) -> Column:
+    """The lower-cased runs of letters and digits of a text, in order."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """The distinct hashed word sequences of a text: lower-cased runs of letters and digits, in order."""
-    found = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """The distinct hashed sequences of so many words; NULL for a text with fewer."""
+    found = word_list(text)
     # The word list is bound as a lambda variable, so it is split once and not for every sequence.
     return F.get(F.transform(F.array(found), lambda w: F.when(F.size(w) >= words, F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(w) - words),
@@ -46,31 +51,48 @@ def item_signatures(items: DataFrame, containment: float) -> DataFrame:
         "item_id", "least").distinct()
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = SHINGLE_WORDS,
-                 containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, item_id, containment): the documents that hold at least ``containment`` of an item's shingles.
-
-    Items and documents of fewer than ``words`` words, NULL texts and NULL ids match nothing.
-    Repeated items are reported under each of their ids.
-    """
-    items = settle(benchmark.where("item_id is not null").select("item_id", shingles(F.col("text"), words).alias("shingles"))
-                   .where("shingles is not null").distinct())
+def _matches(docs: DataFrame, benchmark: DataFrame, words: int, containment: float) -> DataFrame:
+    """(doc_id, item_id, containment) for items and documents of at least ``words`` words."""
+    items = settle(benchmark.select("item_id", shingles(F.col("text"), words).alias("shingles")).where("shingles is not null").distinct())
     signatures = settle(item_signatures(items, containment))
     if signatures.count() <= BROADCAST_ROWS:
         signatures = F.broadcast(signatures)
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    hashed = texts.select("doc_id", shingles(F.col("text"), words).alias("s"))
+    hashed = docs.select("doc_id", shingles(F.col("text"), words).alias("s"))
     found = hashed.select("doc_id", F.size("s").alias("n"), F.explode("s").alias("shingle")).join(signatures, "shingle")
     candidates = settle(found.where("n >= least").select("doc_id", "item_id").distinct())
-    pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", shingles(F.col("text"), words).alias("s"))
+    pairs = docs.join(candidates, "doc_id").select("doc_id", "item_id", shingles(F.col("text"), words).alias("s"))
     share = F.size(F.array_intersect("shingles", "s")) / F.size("shingles")
     return pairs.join(items, "item_id").select("doc_id", "item_id", share.alias("containment")).where(
         F.col("containment") >= containment).distinct()
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = SHINGLE_WORDS,
+                 containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, item_id, containment): the documents that hold at least ``containment`` of an item's shingles.
+
+    An item of fewer than ``words`` words is one shingle as long as itself, so a document must hold all of it in a row.
+    Items without words, NULL texts and NULL ids match nothing.  Repeated items are reported under each of their ids.
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    size = F.size(word_list(F.col("text")))
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text", size.alias("size")).where("size > 0")
+    short = [r["size"] for r in items.where(F.col("size") < words).select("size").distinct().orderBy("size").collect()]
+    found = _matches(texts, items.where(F.col("size") >= words), words, containment)
+    for length in short:
+        found = found.union(_matches(texts, items.where(F.col("size") == length), length, containment))
+    return found
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay as they are, and so do rows with a NULL doc_id."""
-    return docs.join(settle(contaminated(docs, benchmark).select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item; all columns stay as they are.
+
+    Rows are told apart by id and text: a missing id protects no text, and a row that shares an id with a bad one stays.
+    Benchmark items without an id count too.
+    """
+    items = benchmark.select(F.xxhash64("text").alias("item_id"), "text")
+    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), items)
+    bad = settle(found.select(F.col("doc_id").alias("_key")).distinct())
+    return docs.join(bad, row_key() == bad["_key"], "left_anti")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides clear blocks:
 those inside menus, footers, adverts, forms and the like are furniture; those with
-many linked words too; what else a declared article holds is text, and so are long blocks
-with enough stop words, wherever they stand.  Long blocks without stop words are furniture only on a page
-whose language the stop words cover.  In the second pass the short blocks in doubt take
+many linked words too; long blocks with enough stop words are text, wherever they stand, and on a page
+whose language the stop words don't cover all long blocks are.  A declared article is a hint that
+the rest of what it holds is text.  In the second pass the blocks in doubt take
 the label of the nearest decided blocks outside furniture; where no text is decided, they are the text.
 """
 
@@ -106,15 +106,16 @@ def _measure(text: str) -> tuple[int, int]:
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in page order, joined by single spaces; empty for a missing page."""
     found = [b for b in blocks(page or "") if b[0]]
-    first: list[bool | None] = [
-        False if place == "furniture" or linked > LINK_SHARE * len(text) else True if place == "article" else None
-        for text, linked, place in found]
-    if None in first:
-        sizes = {i: _measure(b[0]) for i, b in enumerate(found) if first[i] is not False}
-        long = {i: size for i, size in sizes.items() if size[0] >= LONG_WORDS}
-        covered = 2 * sum(n for _, n in long.values()) >= STOP_SHARE * sum(n for n, _ in long.values())
-        for i, (n, stops) in long.items():
-            first[i] = first[i] or stops >= STOP_SHARE * n or not covered
+    first: list[bool | None] = [False if place == "furniture" or linked > LINK_SHARE * len(text) else None for text, linked, place in found]
+    sizes = {i: _measure(b[0]) for i, b in enumerate(found) if first[i] is None}
+    long = {i: size for i, size in sizes.items() if size[0] >= LONG_WORDS}
+    covered = 2 * sum(n for _, n in long.values()) >= STOP_SHARE * sum(n for n, _ in long.values())
+    for i, (n, stops) in long.items():
+        if stops >= STOP_SHARE * n or not covered:
+            first[i] = True
+    for i in sizes:  # a hint for the blocks still in doubt
+        if first[i] is None and found[i][2] == "article":
+            first[i] = True
     decided = [i for i, label in enumerate(first) if label is not None and found[i][2] != "furniture"]
     no_text = True not in first
     out, after = [], 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import settle, table
+from tabml.llm.common import row_key, settle, table
 
 BLOCK_DOCS = 16
 BATCH_SLOTS = 100_000
@@ -109,10 +109,14 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block: int
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The documents with their ``position`` in the mix.  Rows with a NULL doc_id come last, with a NULL position."""
-    order = settle(mix(docs.where("doc_id is not null"), weights).select(F.col("doc_id").alias("_id"), F.col("position").alias("_position")).dropDuplicates(["_id"]))
-    return docs.join(order.hint("shuffle_hash"), docs["doc_id"] == order["_id"], "left").select(
-        *[docs[c] for c in docs.columns if c != "position"], order["_position"].alias("position"))
+    """The documents with their ``position`` in the mix, called ``mix_position`` if they have a column ``position`` already.
+
+    Rows are told apart by id and text, so those without an id have a place too; rows equal in both share one.
+    """
+    name = "mix_position" if "position" in docs.columns else "position"
+    order = settle(mix(docs.select(row_key().alias("doc_id"), "source").dropDuplicates(["doc_id"]), weights).select(
+        F.col("doc_id").alias("_key"), F.col("position").alias("_position")))
+    return docs.join(order.hint("shuffle_hash"), row_key() == order["_key"], "left").select(*[docs[c] for c in docs.columns], order["_position"].alias(name))
 
 
 def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:

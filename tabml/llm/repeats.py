@@ -22,10 +22,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import key_runs, settle, table
+from tabml.llm.common import key_runs, row_key, settle, table
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
@@ -140,11 +140,6 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                for i, t in enumerate((np.int64, np.int32, np.int32))], ["row", "start", "n"])
 
 
-def row_key(doc: str = "") -> Column:
-    """Tells documents apart by id and text, so that a missing or repeated doc_id does no harm."""
-    return F.xxhash64(f"{doc}doc_id", f"{doc}text")
-
-
 def repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """(row, start, n): runs of ``n`` window starts, from word ``start`` on, whose ``length`` words start elsewhere too.
 

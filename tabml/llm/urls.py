@@ -2,8 +2,9 @@
 
 URLs that no rule decides are judged by two variable-order Markov models of characters,
 one of accepted and one of rejected URLs.  Each order is smoothed with the next lower one, and the
-score is the mean log-likelihood difference per character.  The models learn from all URLs
-given; those whose host has a word of ``REJECTED_TERMS`` between its dots, hyphens and digits count as rejected.
+score is the mean log-likelihood difference per character.  They learn from labelled URLs.  Where there are
+none, they learn from the URLs to judge: those whose host has a word of ``REJECTED_TERMS`` between its dots,
+hyphens and digits count as rejected.  That finds little beyond the words listed, as unlisted bad hosts then count as accepted.
 
 Everything runs as DataFrame expressions.  URLs that differ only in their digits are one
 pattern, scored once.
@@ -88,21 +89,30 @@ def score_patterns(patterns: DataFrame, models: list[DataFrame]) -> DataFrame:
     return rows.groupBy("pattern", "rejected", "n").agg(F.avg(ratio).alias("score"))
 
 
+def _pattern(host: Column, path: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0"), "[^a-z0./_-]", "*")
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-                rejected_terms: Sequence[str] = REJECTED_TERMS) -> DataFrame:
+                rejected_terms: Sequence[str] = REJECTED_TERMS, labelled: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every page.
 
-    The cut lies midway between the scores that nearly all accepted and nearly all rejected URLs
+    ``labelled`` holds examples (url, rejected) to learn from, with ``rejected`` true or false; NULL labels are left out.
+    The cut lies midway between the scores that nearly all accepted and nearly all rejected examples
     keep to.  Without examples of both kinds, and for URLs without host and path, the verdict is "allow".
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.select(F.col("page_id"), host.alias("host"), path.alias("path"))
-    text = F.regexp_replace(F.regexp_replace(F.lower(F.concat("host", "path")), "[0-9]+", "0"), "[^a-z0./_-]", "*")
-    parts = parts.withColumn("pattern", text).withColumn(
-        "rejected", F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, rejected_terms)).cast("array<string>")))
+    parts = pages.select(F.col("page_id"), host.alias("host"), path.alias("path")).withColumn("pattern", _pattern(F.col("host"), F.col("path")))
+    listed = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, rejected_terms)).cast("array<string>"))
+    parts = parts.withColumn("rejected", listed if labelled is None else F.lit(False))
     patterns = settle(parts.groupBy("pattern", "rejected").agg(F.count("*").alias("n")))
-    scores = settle(score_patterns(patterns, markov_models(patterns)))
-    cut = scores.where("pattern != ''").agg(
+    examples = patterns
+    if labelled is not None:
+        examples = settle(labelled.where("rejected is not null").select(_pattern(host, path).alias("pattern"), F.col("rejected").cast("boolean"))
+                          .groupBy("pattern", "rejected").agg(F.count("*").alias("n")))
+    models = markov_models(examples)
+    scores = settle(score_patterns(patterns, models))
+    cut = (scores if labelled is None else score_patterns(examples, models)).where("pattern != ''").agg(
         F.percentile_approx(F.when(~F.col("rejected"), F.col("score")), 0.01, 10000).alias("yes"),
         F.percentile_approx(F.when(F.col("rejected"), F.col("score")), 0.99, 10000).alias("no")).first()
     limit = None if cut["yes"] is None or cut["no"] is None else (cut["yes"] + cut["no"]) / 2
