@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 
 def nan_to_null(col: Column | str) -> Column:
-    """The value, or NULL when it is NULL or NaN."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c, F.lit(None).cast("double"))
+    """The value, or NULL when it is NULL or NaN; a string names a column."""
+    if isinstance(col, str):  # one call instead of five: wide tables have hundreds of these
+        return F.expr(f"nanvl(`{col}`, CAST(NULL AS DOUBLE))")
+    return F.nanvl(col, F.lit(None).cast("double"))
 
 
 def is_missing(col: Column | str) -> Column:
