@@ -114,8 +114,8 @@ def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None)
     Rows are told apart by id and text, so those without an id have a place too; rows equal in both share one.
     """
     name = "mix_position" if "position" in docs.columns else "position"
-    order = settle(mix(docs.select(row_key().alias("doc_id"), "source").dropDuplicates(["doc_id"]), weights).select(
-        F.col("doc_id").alias("_key"), F.col("position").alias("_position")))
+    order = settle(mix(docs.select(row_key().alias("doc_id"), "source"), weights).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.min("position").alias("_position")))
     return docs.join(order.hint("shuffle_hash"), row_key() == order["_key"], "left").select(*[docs[c] for c in docs.columns], order["_position"].alias(name))
 
 
