@@ -30,7 +30,7 @@ from tabml.llm.common import key_runs, row_key, settle, table
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 200_000
 _SEEDS = "anchor long, row long, start int, n int, known boolean, windows array<long>"
 _REPEATS = "row long, start int, n int"
 
