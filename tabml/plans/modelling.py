@@ -282,4 +282,6 @@ def holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     out = train_models(data, [ModelSpec(LAMBDA, GAMMA, STEPS, holdout=1)])
     held = score_with(data.rows.filter(F.col("g") == 1), recipe.names, out.weights[:, 0])
     best = best_thresholds(threshold_sweep(score_counts(held, [], n="n"), []), [])
-    return best.select("threshold", "accuracy", "precision", "recall", "f1")
+    result = spark.createDataFrame(best.collect(), best.schema)
+    data.release()
+    return result.select("threshold", "accuracy", "precision", "recall", "f1")
