@@ -4,6 +4,9 @@ Interviews and outcomes arrive as two streams, in any order.  Both are folded in
 when the interview was, what the model said, and how it turned out.  Every batch appends the
 respondents it changed to a table, numbered by batch, so a batch that is repeated after a failure
 changes nothing; the report reads each respondent's latest version.
+
+The state is one small row per respondent.  Where it outgrows the executors' memory, choose Spark's RocksDB state
+store in the session (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -17,8 +20,6 @@ from tabml.sources.stored import StoredModel, best_model, new_work_path
 from tabml.sources.survey import ID, OUTCOMES, TRAIN
 
 STATE = ("iyear", "imonth", "probability", "interviewed", "outcome")
-# Keeps the state of all respondents on the executors' disks instead of in their memory.
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def followed(interviews: DataFrame, outcomes: DataFrame, model: StoredModel) -> DataFrame:
@@ -56,9 +57,7 @@ def monthly_report(changes: DataFrame, threshold: float) -> DataFrame:
 def monitor_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly report on the best stored model, from the train interviews and their outcomes read as streams."""
     folder, base = data_dir.rstrip("/"), out_dir or new_work_path(spark, "monitor-model")
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ON_DISK)
-    schemas = tuple(session.read.parquet(f"{folder}/{name}.parquet").schema for name in (TRAIN, OUTCOMES))
+    schemas = tuple(spark.read.parquet(f"{folder}/{name}.parquet").schema for name in (TRAIN, OUTCOMES))
     model = best_model(spark, data_dir, schemas[0].names)
-    follow(session, f"{folder}/{TRAIN}.parquet*", f"{folder}/{OUTCOMES}.parquet*", schemas, model, f"{base}/changes", f"{base}/checkpoint")
+    follow(spark, f"{folder}/{TRAIN}.parquet*", f"{folder}/{OUTCOMES}.parquet*", schemas, model, f"{base}/changes", f"{base}/checkpoint")
     return monthly_report(spark.read.parquet(f"{base}/changes"), model.threshold)
