@@ -156,6 +156,19 @@ def train_models(
                        np.where(np.isfinite(best_loss), best_loss, res.val_loss()))
 
 
+def probe_curvature(data: GradientData, lam: float, length: float = 1e-3, seed: int = 42) -> float:
+    """‖∇f(v) − ∇f(0)‖ / ‖v‖ for a random short v: a first curvature for the accelerated trainer.
+
+    Both gradients come from one pass.  The figure never exceeds the largest curvature by more
+    than rounding, so a first step of its inverse may be too long; the trainer then raises it.
+    """
+    v = np.random.default_rng(seed).normal(size=len(data.features))
+    v *= length / np.linalg.norm(v)
+    w = np.column_stack([np.zeros_like(v), v])
+    g = data.run(w, np.array([-1, -1]), losses=False).gradient(w, np.array([lam, lam]))
+    return max(float(np.linalg.norm(g[:, 1] - g[:, 0])) / length, 1e-10)
+
+
 @dataclass
 class AcceleratedRuns:
     weights: np.ndarray  # (D, M)

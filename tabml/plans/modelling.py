@@ -17,9 +17,17 @@ from tabml.functions.scores import f1_from, safe_ratio, sigmoid
 from tabml.operators.design import DesignRecipe, apply_design, fit_design
 from tabml.operators.evaluate import best_thresholds, score_counts, threshold_sweep
 from tabml.operators.gradient import GradientData
-from tabml.operators.linear import gradient_descent, gram, sgd, sgd_rows, solve_ridge
+from tabml.operators.linear import (
+    batch_grams,
+    gradient_descent,
+    gram,
+    minibatch_descent,
+    sgd,
+    sgd_rows,
+    solve_ridge,
+)
 from tabml.operators.sampling import holdout_parts
-from tabml.operators.trainers import EarlyStop, ModelSpec, train_accelerated, train_models
+from tabml.operators.trainers import EarlyStop, ModelSpec, probe_curvature, train_accelerated, train_models
 from tabml.sources.survey import ID, labelled_rows
 
 # Default training settings: the L2 strength, the number of full-batch steps and the
@@ -114,15 +122,24 @@ def regressor_as_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_sgd(spark: SparkSession, data_dir: str, steps: int = 1000, gamma: float = 0.01,
-               seed: int = 42) -> DataFrame:
-    """Stochastic descent on squared error, one hash-chosen row per step (rows may repeat)."""
+               seed: int = 42, batch: int = 1) -> DataFrame:
+    """Stochastic descent on squared error, one hash-chosen row per step (rows may repeat),
+    or a mini-batch of about ``batch`` rows per step."""
     recipe, design = pm1_design(spark, data_dir)
-    picks = sgd_rows(design, recipe.names, "t", ID, steps, seed)
-    w = sgd(picks, np.zeros(len(recipe.names)), gamma)
+    start = np.zeros(len(recipe.names))
+    if batch > 1:
+        w = minibatch_descent(batch_grams(design, recipe.names, "t", ID, steps, batch, seed), start, steps, gamma)
+    else:
+        w = sgd(sgd_rows(design, recipe.names, "t", ID, steps, seed), start, gamma)
     g = gram(design, recipe.names, "t")
     return weight_table(spark, recipe.names, w, loss=g.half_mse(w))
 
 
+def linear_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-error descent in 1,000 steps over mini-batches of about 256 labelled interviews."""
+    return linear_sgd(spark, data_dir, batch=256)
+
+
 # --------------------------------------------------------------------------
 # Logistic models by gradient passes
 
@@ -175,11 +192,14 @@ def logistic_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_logistic(spark, data_dir, ModelSpec(LAMBDA, GAMMA, STEPS, schedule="cosine"))
 
 
-def logistic_accelerated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default trainer: Nesterov descent with a self-estimated step size."""
+def logistic_accelerated(spark: SparkSession, data_dir: str, probe: bool = False) -> DataFrame:
+    """The default trainer: Nesterov descent with a self-estimated step size.
+
+    It starts from curvature 1, or with ``probe`` from a curvature measured along a random direction.
+    """
     recipe, design = labelled_design(spark, data_dir)
     data = _gradient_data(design, recipe.names)
-    res = train_accelerated(data, LAMBDA, STEPS)
+    res = train_accelerated(data, LAMBDA, STEPS, l_init=probe_curvature(data, LAMBDA) if probe else 1.0)
     data.release()
     return weight_table(spark, recipe.names, res.weights, loss=res.loss, steps=int(res.steps))
 

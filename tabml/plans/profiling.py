@@ -11,7 +11,7 @@ ranked afterwards is a per-feature table of D rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from tabml.operators.profile import (
     safe_corr,
     value_count_table,
 )
+from tabml.sources.stored import written
 from tabml.sources.survey import ID, OUTCOMES, TRAIN, answer_columns, labelled_rows, read_table, train_rows
 
 HIST_BINS = 50
@@ -70,7 +71,7 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (feature, value), NULL for all missing cells, ranked by falling frequency."""
     rows, feats = _train(spark, data_dir, keep_nan=True)
-    vc = value_count_table(rows, feats)
+    vc = written(value_count_table(rows, feats), "value-counts")  # ranking reads it several times
     return ranked_values(vc).select("feature", "value", F.col("n").cast("long").alias("n"), "rank")
 
 
@@ -120,12 +121,26 @@ def validity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def id_bucket(rows: DataFrame, buckets: int) -> Column:
+    """⌊r · buckets / N⌋ for the row with the r-th smallest id, counted from 0.
+
+    Only the ids are ranked.  The first id of each bucket becomes a literal, so the wide
+    rows are bucketed where they are, without a shuffle.
+    """
+    ids = rows.select(ID)
+    place = F.floor(F.col("_r") * buckets / F.lit(max(1, ids.count()))).cast("int").alias("bucket")
+    firsts = global_rank(ids, [ID], None, "_r").groupBy(place).agg(F.min(ID).alias("first")).where(
+        "first is not null").orderBy("bucket").collect()
+    if not firsts:
+        return F.lit(0)
+    reached = F.size(F.filter(F.array(*[F.lit(r["first"]) for r in firsts]), lambda first: first <= F.col(ID)))
+    return F.when(F.col(ID).isNull(), 0).otherwise(F.element_at(F.array(*[F.lit(r["bucket"]) for r in firsts]), reached))
+
+
 def missingness_map(spark: SparkSession, data_dir: str, buckets: int = 100) -> DataFrame:
     """Missing rate per (id bucket, answer); rows are numbered by id and cut into equal buckets."""
     rows, feats = _train(spark, data_dir, keep_nan=True)
-    n = _total_rows(rows)
-    ranked = global_rank(rows, [ID], None, "_r")
-    bucketed = ranked.withColumn("bucket", F.floor(F.col("_r") * buckets / F.lit(n)).cast("int"))
+    bucketed = rows.withColumn("bucket", id_bucket(rows, buckets))
     long = bucketed.unpivot(["bucket"], feats, "feature", "value")
     return long.groupBy("bucket", "feature").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -162,34 +162,34 @@ def kfold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per step: train and validation loss (softplus form) and F1 at 0.5, mean and spread over folds."""
-    _, data = fold_data(spark, data_dir)
-    out = train_candidates(data, [Candidate(LAMBDA, GAMMA)], track=True)
-    data.release()
+CURVE_FIGURES = tuple(f"{part}_{kind}_{stat}" for kind in ("loss", "f1") for part in ("train", "val") for stat in ("mean", "std"))
+
 
+def curve_rows(history: list[dict], models: slice, steps: int) -> list[tuple]:
+    """(step, *CURVE_FIGURES) of the fold models in ``models``, for steps 1..``steps`` of a tracked training run."""
     def f1(tp, fp, fn):
         den = 2 * tp + fp + fn
         return np.where(den > 0, 2 * tp / np.where(den > 0, den, 1), 0.0)
 
     rows = []
-    for h in out.history:
-        s = h["sums"]
-        n_t = s["n1"] + s["n0"]
-        vals = {
-            "train_loss": s["sp_t"] / np.maximum(n_t, 1),
-            "val_loss": s["sp_v"] / np.maximum(s["nv"], 1),
-            "train_f1": f1(s["tp_t"], s["fp_t"], s["fn_t"]),
-            "val_f1": f1(s["tp_v"], s["fp_v"], s["fn_v"]),
-        }
+    for h in history[:steps]:
+        s = {name: sums[models] for name, sums in h["sums"].items()}
         row = [h["step"]]
-        for key in ("train_loss", "val_loss", "train_f1", "val_f1"):
-            row += [float(np.mean(vals[key])), float(np.std(vals[key], ddof=1))]
-        rows.append(row)
+        for values in (s["sp_t"] / np.maximum(s["n1"] + s["n0"], 1), s["sp_v"] / np.maximum(s["nv"], 1),
+                       f1(s["tp_t"], s["fp_t"], s["fn_t"]), f1(s["tp_v"], s["fp_v"], s["fn_v"])):
+            row += [float(np.mean(values)), float(np.std(values, ddof=1))]
+        rows.append(tuple(row))
+    return rows
+
+
+def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per step: train and validation loss (softplus form) and F1 at 0.5, mean and spread over folds."""
+    _, data = fold_data(spark, data_dir)
+    out = train_candidates(data, [Candidate(LAMBDA, GAMMA)], track=True)
+    data.release()
+    rows = curve_rows(out.history, slice(None), STEPS)
     best = min(rows, key=lambda r: (r[3], r[0]))[0] if rows else None
-    schema = ("step int, train_loss_mean double, train_loss_std double, val_loss_mean double, "
-              "val_loss_std double, train_f1_mean double, train_f1_std double, val_f1_mean double, "
-              "val_f1_std double")
+    schema = ", ".join(["step int", *[f"{c} double" for c in CURVE_FIGURES]])
     return spark.createDataFrame(rows, schema).withColumn("best_step", F.lit(best).cast("int"))
 
 
@@ -361,9 +361,8 @@ OPTIMIZERS = ("gd", "adam")
 SCHEDULES = ("none", "cosine", "exponential")
 
 
-def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_candidates(c: DataFrame) -> DataFrame:
     """Candidates with normalized optimizer and schedule, and a rejection reason (NULL when valid)."""
-    c = read_table(spark, data_dir, CANDIDATES)
     opt = F.lower(F.trim("optimizer"))
     sched = F.coalesce(F.lower(F.trim("schedule")), F.lit("none"))
     reason = (
@@ -376,13 +375,15 @@ def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    data: GradientData | None = None):
+                    data: GradientData | None = None, candidates: DataFrame | None = None):
     """Cross-validate every valid candidate in one batched training run, on the seven-answer
     design or on ``data`` (any design with folds as groups and the bias first).
 
+    ``candidates`` replaces the data folder's table of candidates.
+
     Returns (ranking DataFrame, refitted weights of the winner, its row, rejected rows).
     """
-    table = candidate_table(spark, data_dir).collect()
+    table = checked_candidates(read_table(spark, data_dir, CANDIDATES) if candidates is None else candidates).collect()
     valid = sorted([r for r in table if r["rejected"] is None], key=lambda r: r["candidate_id"])
     rejected = [r for r in table if r["rejected"] is not None]
     recipe = None

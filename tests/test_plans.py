@@ -40,3 +40,17 @@ def test_one_group_is_ranked_in_many_window_partitions(spark, monkeypatch):
     row_windows = [line for line in plan.split("\n") if "Window [" in line and "currentrow$()" in line]
     assert row_windows and all("], [_bucket#" in line for line in row_windows)
     assert ranked.select("rank").distinct().count() == 1000
+
+
+def test_missingness_map_ranks_only_the_ids(spark, small_dir):
+    from tabml.plans import profiling
+
+    plan = plan_text(profiling.missingness_map(spark, small_dir))
+    # one shuffle removes repeated interviews, the other carries the partial sums per bucket
+    assert plan.count("Exchange hashpartitioning") == 2 and "Window" not in plan
+
+
+def test_value_counts_reads_the_interviews_once(spark, small_dir):
+    from tabml.plans import profiling
+
+    assert "respondents_train" not in plan_text(profiling.value_counts(spark, small_dir))
