@@ -1,15 +1,14 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-The network reads a word's bytes forwards and backwards and labels every byte with a
+The network reads a text's bytes forwards and backwards and labels every byte with a
 probability for each language; a document's probabilities are the mean over all its bytes.
-It is trained by backpropagation through time on words drawn from a bounded sample of
-labelled documents.  Words are read one by one, so within a batch of documents each distinct word runs once.
+Texts are read in stretches that overlap, so that a byte has others on both sides of it,
+whether or not the language puts spaces between words.  The network is trained by
+backpropagation through time on stretches of a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,27 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import draw, settle, table
+from tabml.llm.common import draw, table
 
 HIDDEN = 8
 SAMPLE_DOCS = 4000
-SAMPLE_PIECES = 200_000  # distinct words (or pieces of long ones) that the network learns from
+SAMPLE_STRETCHES = 100_000  # stretches of these documents that the network learns from
+LEARNED_LENGTH = 32  # bytes of such a stretch
 STEPS = 500
-BATCH_WORDS = 256
-LONGEST_PIECE = 24  # longer words are read in pieces
-_WORD = re.compile(r"[^\W\d_]+")
+BATCH = 256
+LABELLED, CONTEXT = 96, 8  # bytes labelled at a time, and read before and after them
+GROUP_BYTES = 1 << 22  # texts are joined up to about this size, then read
 UNKNOWN = "und"
+_SPACED = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
-def words(text: str) -> Counter:
-    """The lower-cased letter runs of a text and their counts."""
-    return Counter(_WORD.findall(text.lower()))
-
-
-def pieces(word: str) -> list[bytes]:
-    """A word's bytes with a space at either end, cut into pieces of bounded length."""
-    raw = b" " + word.encode("utf-8", "replace") + b" "
-    return [raw[i:i + LONGEST_PIECE] for i in range(0, len(raw), LONGEST_PIECE)]
+def letters(text: str | None) -> bytes:
+    """The text in lower case with one space for each run of ASCII signs other than letters, and one at either
+    end; empty for NULL and for a text without a letter of any script."""
+    if not text or not any(map(str.isalpha, text)):
+        return b""
+    return b" %b " % b" ".join(text.lower().encode("utf-8", "replace").translate(_SPACED).split())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -62,7 +60,7 @@ class ByteGRU:
         states = np.empty((*x.shape, n), np.float32)
         w_in, w_rec = self.p[d + "in"], self.p[d + "rec"]
         for t in range(len(x)) if d == "f" else range(len(x) - 1, -1, -1):
-            a = w_in[x[t]]
+            a = w_in.take(x[t], 0)
             gates = _sigmoid(a[:, :2 * n] + h @ w_rec[:, :2 * n])
             z, r = gates[:, :n], gates[:, n:]
             c = np.tanh(a[:, 2 * n:] + (r * h) @ w_rec[:, 2 * n:])
@@ -73,13 +71,18 @@ class ByteGRU:
         return states
 
     def _softmax(self, f: np.ndarray, b: np.ndarray) -> np.ndarray:
-        s = f @ self.p["out"][:self.hidden] + b @ self.p["out"][self.hidden:] + self.p["bias"]
-        s = np.exp(s - s.max(-1, keepdims=True))
-        return s / s.sum(-1, keepdims=True)
-
-    def byte_labels(self, x: np.ndarray) -> np.ndarray:
-        """Probabilities (time, word, language) at every byte of equally long byte sequences ``x`` (time, word)."""
-        return self._softmax(self._read(x, "f"), self._read(x, "b"))
+        # With languages on the first axis, maxima and sums run over long rows.
+        n = self.hidden
+        s = self.p["out"][:n].T @ f.reshape(-1, n).T + self.p["out"][n:].T @ b.reshape(-1, n).T + self.p["bias"][:, None]
+        s = np.exp(s - s.max(0))
+        s /= s.sum(0)
+        return np.moveaxis(s.reshape(-1, *f.shape[:-1]), 0, -1)
+
+    def byte_labels(self, x: np.ndarray, context: int = 0) -> np.ndarray:
+        """Probabilities (time, text, language) at every byte of equally long sequences ``x`` (time, text) but the
+        first and last ``context`` ones."""
+        inner = slice(context, len(x) - context)
+        return self._softmax(self._read(x, "f")[inner], self._read(x, "b")[inner])
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over all bytes, and its gradients by backpropagation through time."""
@@ -112,23 +115,13 @@ class ByteGRU:
             grad[d + "in"], grad[d + "rec"] = g_in, g_rec
         return loss, grad
 
-    def fit(self, sequences: list[bytes], labels: np.ndarray, weights: np.ndarray, steps: int = STEPS, seed: int = 1) -> float:
-        """Adam over batches of equally long sequences, drawn by weight; returns the last losses' mean."""
+    def fit(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, steps: int = STEPS, seed: int = 1) -> float:
+        """Adam over batches of the byte sequences ``x`` (text, time), drawn by weight; returns the last losses' mean."""
         rng = np.random.default_rng(seed)
-        by_length: dict[int, list[int]] = {}
-        for i, w in enumerate(sequences):
-            by_length.setdefault(len(w), []).append(i)
-        groups = []
-        for length, members in by_length.items():
-            at = np.array(members)
-            total = weights[at].sum()
-            groups.append((np.frombuffer(b"".join(sequences[i] for i in members), np.uint8).reshape(-1, length), labels[at],
-                           np.cumsum(weights[at]) / total, total * length))
-        mass = np.array([g[3] for g in groups])
+        upto = np.cumsum(weights) / weights.sum()
         first, second, losses = {}, {}, []
         for step in range(1, steps + 1):
-            x, y, draw, _ = groups[rng.choice(len(groups), p=mass / mass.sum())]
-            pick = np.minimum(np.searchsorted(draw, rng.random(BATCH_WORDS)), len(y) - 1)
+            pick = np.minimum(np.searchsorted(upto, rng.random(BATCH)), len(y) - 1)
             loss, grad = self.gradients(x[pick].T, y[pick])
             losses.append(loss)
             rate = 0.02 * (1 - step / (steps + 1))
@@ -138,65 +131,65 @@ class ByteGRU:
                 self.p[k] -= (rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
         return float(np.mean(losses[-50:])) if losses else 0.0
 
-    def label_words(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word: the probabilities summed over its bytes (word, language), and the number of bytes."""
-        cut = [(p, i) for i, w in enumerate(found) for p in pieces(w)]
-        cut.sort(key=lambda c: len(c[0]))
-        sizes = np.fromiter((len(p) for p, _ in cut), np.int64, len(cut))
-        owner = np.fromiter((i for _, i in cut), np.int64, len(cut))
-        summed = np.zeros((len(found), len(self.languages)))
-        at = 0
-        while at < len(cut):
-            to = min(int(np.searchsorted(sizes, sizes[at], side="right")), at + 4096)
-            x = np.frombuffer(b"".join(p for p, _ in cut[at:to]), np.uint8).reshape(to - at, -1).T
-            np.add.at(summed, owner[at:to], self.byte_labels(x).sum(0))
-            at = to
-        return summed, np.bincount(owner, sizes, len(found))
+    def _label_group(self, raw: list[bytes]) -> np.ndarray:
+        """Probabilities summed over the bytes of each text (text, language)."""
+        sizes = np.array([len(r) for r in raw])
+        count = -(-sizes // LABELLED)
+        spaces = b" " * (LABELLED + CONTEXT)
+        joined = np.frombuffer(b"".join(b"%b%b%b" % (spaces[:CONTEXT], r, spaces[:CONTEXT + -len(r) % LABELLED]) for r in raw), np.uint8)
+        owner = np.repeat(np.arange(len(raw)), count)
+        place = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * LABELLED
+        start = np.repeat(np.cumsum(count * LABELLED + 2 * CONTEXT) - count * LABELLED - 2 * CONTEXT, count) + place
+        summed = np.zeros((len(raw), len(self.languages)))
+        for at in range(0, len(owner), 2048):
+            part = slice(at, at + 2048)
+            prob = self.byte_labels(joined[start[part] + np.arange(LABELLED + 2 * CONTEXT)[:, None]], CONTEXT)
+            inside = (np.arange(LABELLED)[:, None] < sizes[owner[part]] - place[part]).astype(np.float32)
+            np.add.at(summed, owner[part], np.stack([np.einsum("tn,tn->n", prob[..., k], inside) for k in range(prob.shape[-1])], 1))
+        return summed
 
     def label_documents(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Mean probabilities over all bytes of each text (document, language), and whether it has a letter."""
-        counts = [words(t) if t else Counter() for t in texts]
-        index = {w: i for i, w in enumerate(set().union(*counts))}
-        summed, sizes = self.label_words(list(index))
-        held = np.array([len(c) for c in counts])
-        at = np.fromiter((index[w] for c in counts for w in c), np.int64, held.sum())
-        n = np.fromiter((k for c in counts for k in c.values()), np.float64, held.sum())
-        out = np.zeros((len(texts), len(self.languages)))
-        known = held > 0
-        if known.any():
-            first = (np.cumsum(held) - held)[known]
-            out[known] = np.add.reduceat(summed[at] * n[:, None], first) / np.add.reduceat(sizes[at] * n, first)[:, None]
+        out, known = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
+        group: list[bytes] = []
+        members: list[int] = []
+        held = 0
+        for i, text in enumerate(texts):
+            if raw := letters(text):
+                group.append(raw)
+                members.append(i)
+                held += len(raw)
+            if group and (held > GROUP_BYTES or i == len(texts) - 1):
+                out[members] = self._label_group(group) / np.array([[len(r)] for r in group])
+                known[members] = True
+                group, members, held = [], [], 0
         return out, known
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text cut into stretches, once as it is and once without its spaces, so that these aren't relied on."""
     for b in batches:
         for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
-            seen: Counter = Counter()
-            for word, n in words(text.as_py()).items():
-                for piece in pieces(word):
-                    seen[piece] += n
-            yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(list(seen), pa.binary()),
-                                   pa.array(list(seen.values()), pa.int64())], ["lang", "piece", "n"])
+            raw = letters(text.as_py())
+            found = [r[i:i + LEARNED_LENGTH].ljust(LEARNED_LENGTH) for r in (raw, raw.replace(b" ", b"")) for i in range(0, len(r), LEARNED_LENGTH)]
+            yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary())], ["lang", "bytes"])
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE_DOCS, most: int = SAMPLE_PIECES, steps: int = STEPS) -> ByteGRU | None:
+def train(labelled: DataFrame, sample: int = SAMPLE_DOCS, most: int = SAMPLE_STRETCHES, steps: int = STEPS) -> ByteGRU | None:
     """Fit a network to at most ``sample`` rows of (doc_id, text, lang), chosen by a hash; None without labelled text.
 
-    Their whole texts are counted in tasks; the ``most`` pieces with the largest shares in their languages are learned.
+    Their whole texts are cut into stretches in tasks; ``most`` of these, chosen by a hash, are learned.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     ids = draw(known.select("doc_id"), "doc_id", sample)
-    counts = settle(known.join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text").mapInArrow(
-        _count_pieces, "lang string, piece binary, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))  # at most one row per drawn document
-    seen = counts.join(F.broadcast(totals), "lang").select("lang", "piece", (F.col("n") / F.col("total")).alias("share")).orderBy(
-        F.desc("share"), "lang", "piece").limit(most).toArrow().sort_by([("lang", "ascending"), ("piece", "ascending")])
+    seen = known.join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text").mapInArrow(
+        _stretches, "lang string, bytes binary").orderBy(F.xxhash64("bytes"), "bytes", "lang").limit(most).toArrow()
     if not seen.num_rows:
         return None
-    languages, labels = np.unique(seen["lang"].to_pylist(), return_inverse=True)
+    languages, labels, counts = np.unique(seen["lang"].to_pylist(), return_inverse=True, return_counts=True)
     net = ByteGRU(languages.tolist())
-    net.fit(seen["piece"].to_pylist(), labels, seen["share"].to_numpy(), steps)  # languages weigh alike
+    x = np.frombuffer(b"".join(seen["bytes"].to_pylist()), np.uint8).reshape(-1, LEARNED_LENGTH)
+    net.fit(x, labels, 1 / counts[labels], steps)  # languages weigh alike
     return net
 
 

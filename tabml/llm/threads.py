@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
 Quoted lines (``>``, nested by repetition) are parsed off each message, normalised and hashed.
-A message replies to the one that first wrote most of the lines it quotes at the first
-level.  Following the replies up gives each message its thread and depth.
+A message replies to the one that first wrote most of the lines it quotes at its first
+level whose author is found: where a message keeps only the deeper quotes, or its nearest ones
+come from elsewhere, those still lead to their originals.  Following the replies up gives each message its thread and depth.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def _parsed(texts: pd.Series) -> pd.DataFrame:
     out = []
     for text in texts:
         own, quoted = parse(text)
-        out.append((own, [h for h in map(line_hash, own.split("\n")) if h is not None], [h for level, h in quoted if level == 1]))
+        out.append((own, [h for h in map(line_hash, own.split("\n")) if h is not None],
+                    [{"level": level, "line": h} for level, h in quoted]))
     return pd.DataFrame(out, columns=["text", "lines", "quoted"])
 
 
@@ -61,13 +63,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     without a quote that an earlier one of its conversation wrote begins a thread.  Repeated rows get
     the same place; rows with a NULL conversation or turn begin threads of their own.
     """
-    parsed_text = F.pandas_udf(_parsed, "text string, lines array<long>, quoted array<long>")
+    parsed_text = F.pandas_udf(_parsed, "text string, lines array<long>, quoted array<struct<level:int, line:long>>")
     parsed = settle(messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", parsed_text("text").alias("m")).select("conv_id", "turn", "role", "m.*"))
     # One row per line of a conversation: its first author.  So a very common line joins to one message.
     authors = parsed.select("conv_id", "turn", F.explode("lines").alias("line")).groupBy("conv_id", "line").agg(F.min("turn").alias("author"))
-    quotes = parsed.select("conv_id", "turn", F.explode("quoted").alias("line")).distinct()
-    votes = quotes.join(authors, ["conv_id", "line"]).where("author < turn").groupBy("conv_id", "turn", "author").count()
-    replies = settle(votes.groupBy("conv_id", "turn").agg(F.max_by("author", F.struct("count", "author")).alias("reply_to")))
+    quotes = parsed.select("conv_id", "turn", F.inline("quoted")).distinct()
+    votes = quotes.join(authors, ["conv_id", "line"]).where("author < turn").groupBy("conv_id", "turn", "level", "author").count()
+    replies = settle(votes.groupBy("conv_id", "turn").agg(F.max_by("author", F.struct(-F.col("level"), "count", "author")).alias("reply_to")))
     # Each step doubles the distance looked up the thread, for the messages that have not reached its start.
     answers = replies.select("conv_id", F.col("turn").alias("reply_to"), F.lit(False).alias("top_is_first"))
     up = settle(replies.join(answers, ["conv_id", "reply_to"], "left").select(

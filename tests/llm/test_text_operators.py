@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabml.llm import contamination, html_text, language, mixing, quality, repeats, simhash, threads, urls
 
@@ -177,9 +178,35 @@ def test_language_of_held_out_texts(spark, small_dir):
     rows = language.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id")
     held = rows.where("held_out and lang is not null").select("lang", "lang_pred").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in held) >= 0.95 * len(held)
-    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "the " * 9)], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "½ ² ①"), (4, ""), (5, "the " * 9), (6, "字")], "doc_id long, text string")
     net = language.ByteGRU(["en", "de"])
-    assert [r["lang_pred"] == "und" for r in language.identify(odd, net).orderBy("doc_id").collect()] == [True, True, False]
+    assert [r["lang_pred"] == "und" for r in language.identify(odd, net).orderBy("doc_id").collect()] == [True] * 4 + [False] * 2
+    assert language.identify(odd.limit(0), net).count() == 0
+    assert language.train(odd.limit(0).selectExpr("*", "'en' lang")) is None
+
+
+def test_language_of_texts_without_spaces(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null and text rlike '[a-z]'")
+    net = language.train(docs.where("doc_id % 3 != 0"))
+    joined = docs.where("doc_id % 3 = 0").withColumn("text", F.regexp_replace("text", r"\s", ""))
+    rows = language.identify(joined, net).join(docs, "doc_id").select("lang", "lang_pred").collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows) > 0
+
+
+def test_stretches_cover_each_byte_once():
+    import numpy as np
+
+    net = language.ByteGRU(["a", "b", "c"])
+    texts = ["x", "ab cd " * 15, "é" * 47, None, "word " * 5000, "z" * 94]  # shorter and longer than a stretch, and just as long
+    got, known = net.label_documents(texts)
+    assert known.tolist() == [True, True, True, False, True, True]
+    np.testing.assert_allclose(got[known].sum(1), 1, rtol=1e-5)
+    for i in (0, 1, 2, 5):  # read alone, whole, in the same surroundings
+        raw = np.frombuffer(b" " * 8 + language.letters(texts[i]) + b" " * 8, np.uint8)
+        if len(raw) <= language.LABELLED + 2 * language.CONTEXT:
+            padded = np.pad(raw, (0, language.LABELLED + 2 * language.CONTEXT - len(raw)), constant_values=32)
+            want = net.byte_labels(padded[:, None], 8)[:len(raw) - 16, 0].mean(0)
+            np.testing.assert_allclose(got[i], want, rtol=1e-4)
 
 
 def test_network_gradients():
@@ -233,6 +260,17 @@ def test_quotes_link_messages(spark):
     assert got[1, 1]["text"] == "Under the mat." and got[1, 2]["text"] == "Thanks" and got[1, 4]["text"] == ""
 
 
+def test_deeper_quotes_lead_to_their_originals(spark):
+    # Made-up turns for this test.
+    rows = [(1, 0, "user", "Where is the key?"), (1, 1, "user", "Under the mat."), (1, 2, "user", ">> Where is the key?\nFound it."),
+            (1, 3, "user", "> From elsewhere.\n>> Under the mat.\n>> Where is the key?\n>>> Where is the key?\nGood."),
+            (1, 4, "user", "> Found it.\n>> Where is the key?\n>> Under the mat.\nFine.")]
+    got = threads.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    # Turn 3 quotes turns 0 and 1 alike at its second level: the later one counts.  In turn 4 the nearest level decides.
+    assert [r["reply_to"] for r in got] == [None, None, 0, 1, 2]
+    assert threads.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
