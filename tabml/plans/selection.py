@@ -504,10 +504,12 @@ def _linear_fold_weights(data: GradientData, settings: list[tuple[str, float]],
 def _stochastic_fold_weights(rows: DataFrame, names: list[str], gammas: tuple[float, ...], k: int, steps: int) -> np.ndarray:
     """Weights (D, G·k) of stochastic squared-error descent, one hash-drawn row per step.
 
-    ``2 · steps`` rows are drawn once, as a top-k by a hash of the id.  Each fold's
+    One row says less than all do, so each model takes five times ``steps`` steps, at half its rate.
+    Twice as many rows are drawn once, as a top-k by a hash of the id.  Each fold's
     model steps through those outside its fold, starting again when they run out.
     A rate at which descent diverges keeps the last weights below ``DIVERGED``.
     """
+    steps = 5 * steps
     drawn = rows.orderBy(F.xxhash64(ID), ID).limit(2 * steps).select("fold", "y", *names).toPandas()
     x, t, fold = drawn[names].to_numpy(float), np.where(drawn["y"] == 1, 1.0, -1.0), drawn["fold"].to_numpy()
     out = np.zeros((len(names), len(gammas) * k))
@@ -515,7 +517,7 @@ def _stochastic_fold_weights(rows: DataFrame, names: list[str], gammas: tuple[fl
         for f in range(k):
             w = np.zeros(len(names))
             for i in np.resize(np.flatnonzero(fold != f), steps):
-                new = w + gamma * x[i] * (t[i] - x[i] @ w)
+                new = w + gamma / 2 * x[i] * (t[i] - x[i] @ w)
                 if np.abs(new).max() > DIVERGED:
                     break
                 w = new

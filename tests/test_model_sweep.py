@@ -23,3 +23,10 @@ def test_stochastic_descent_learns_without_its_own_fold(spark):
     w = selection._stochastic_fold_weights(rows, ["a", "b"], (0.05, 10.0), 2, 100)
     assert w.shape == (2, 4) and np.isfinite(w).all()
     assert w[0, 0] < -0.3 and w[0, 1] > 0.3
+
+
+def test_stochastic_descent_takes_five_times_the_steps_at_half_the_rate(spark):
+    # Equal rows, so that their order doesn't matter: w ← w + γ/2 · (1 − w), 5 · 4 times.
+    rows = spark.createDataFrame([(i, i % 2, 1, 1.0) for i in range(100)], "respondent_id long, fold int, y int, a double")
+    w = selection._stochastic_fold_weights(rows, ["a"], (0.1,), 2, 4)
+    np.testing.assert_allclose(w, 1 - 0.95**20, rtol=1e-12)

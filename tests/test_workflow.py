@@ -9,6 +9,7 @@ from tabml.operators.sampling import first_by_hash
 from tabml.plans import feature_chain
 from tabml.plans.profiling import _band, weighted_prevalence
 from tabml.plans.selection import tune
+from tabml.plans import workflow
 from tabml.plans.workflow import prepared_design, retrain_from_settings, train_and_predict
 from tabml.sources.stored import load_models, with_scores
 from tabml.sources import survey
@@ -42,6 +43,18 @@ def test_retraining_ignores_the_old_weights(spark, small_dir, tmp_path):
     assert len(out) == survey.test_rows(spark, small_dir).count()
     assert ((out["probability"] >= best["threshold"]) == (out["Prediction"] == 1)).all()
 
+    labelled, to_score, names = prepared_design(spark, small_dir)
+    rows = labelled.toPandas()
+    x, y = rows[names].to_numpy(float), rows["y"].to_numpy(float)
+    first = second = w = np.zeros(len(names))
+    for t in range(20):
+        g = x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(y) + 2 * best["lambda_"] * w
+        first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
+        step = first / (1 - 0.9 ** (t + 1)) / (np.sqrt(second / (1 - 0.999 ** (t + 1))) + 1e-8) if best["adam"] else g
+        w = w - step * best["gamma"] * {"none": 1.0, "cosine": 0.5 * (1 + np.cos(np.pi * t / 20)), "exponential": 0.99**t}[best["schedule"].strip().lower()]
+    new = to_score.toPandas().set_index(ID).loc[out["Id"], names].to_numpy(float)
+    np.testing.assert_allclose(out["probability"], 1 / (1 + np.exp(-new @ w)), rtol=1e-5, atol=1e-7)
+
 
 def best_settings(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/fitted_models.parquet").orderBy("cv_f1", ascending=False).first()
@@ -94,3 +107,27 @@ def test_cardinality_bands(spark):
 def test_sample_is_a_top_k(spark, small_dir):
     plan = first_by_hash(labelled_rows(spark, small_dir).select(ID, "y"), 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
+def test_study_sums_up_its_parts(spark, small_dir, monkeypatch):
+    parts = {}
+    for name, short in (("train_val_grid", {}), ("model_sweep", {"steps": 10}), ("learning_curves", {})):
+        def run(spark, data_dir, job=getattr(workflow, name), name=name, short=short, **settings):
+            parts[name] = job(spark, data_dir, **settings, **short).cache()
+            return parts[name]
+        monkeypatch.setattr(workflow, name, run)
+    got = workflow.model_study(spark, small_dir).toPandas().set_index("item")
+    grid, sweep, curves = (parts[n].toPandas() for n in ("train_val_grid", "model_sweep", "learning_curves"))
+
+    top = grid.sort_values(["val_mean", "gamma", "lambda_"], ascending=[False, True, True]).iloc[0]
+    assert got.loc["best_val_mean", ["gamma", "lambda_", "value"]].tolist() == top[["gamma", "lambda_", "val_mean"]].tolist()
+    # One standard error: of each penalty's best cell, the largest penalty that is near enough to the best.
+    each = grid.sort_values(["val_mean", "gamma"], ascending=[False, True]).drop_duplicates("lambda_")
+    near = each[each["val_mean"] >= top["val_mean"] - top["val_std"] / 5**0.5].sort_values("lambda_").iloc[-1]
+    assert got.loc["one_se", ["gamma", "lambda_", "value"]].tolist() == near[["gamma", "lambda_", "val_mean"]].tolist()
+    assert got.index.str.startswith("by_gap_").sum() == 1
+    for r in sweep[sweep["best"]].itertuples():
+        row = got.loc[f"{r.family}:{r.param}"]
+        assert (row[{"gamma": "gamma", "lambda_": "lambda_"}[r.param]], row["value"]) == (r.value, r.mean_f1)
+    lowest = curves.sort_values(["val_loss_mean", "step"]).iloc[0]
+    assert (got.loc["best_step", "value"], got.loc["val_loss_at_best", "value"]) == (lowest["step"], lowest["val_loss_mean"])
