@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.sources.stored import new_work_path
+from tabml.sources.outputs import new_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.hashing import seeded_hash
 from tabml.plans.selection import CANDIDATES, OPTIMIZERS, SCHEDULES, checked_candidates, tune_candidates
-from tabml.sources.stored import new_work_path
+from tabml.sources.outputs import new_work_path
 from tabml.sources.survey import read_table
 
 

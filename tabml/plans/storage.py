@@ -10,7 +10,7 @@ from tabml.sources.modelling_table import (
     read_feature_table,
     write_feature_table,
 )
-from tabml.sources.stored import new_work_path
+from tabml.sources.outputs import new_work_path
 
 
 def load_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

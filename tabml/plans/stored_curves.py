@@ -22,8 +22,7 @@ from tabml.plans.selection import (
     fold_data,
     train_candidates,
 )
-from tabml.sources.outputs import save
-from tabml.sources.stored import new_work_path
+from tabml.sources.outputs import new_work_path, save
 from tabml.sources.survey import ID, labelled_rows, read_table
 
 SETTINGS = ["lambda_", "gamma", "max_iters", "optimizer", "schedule"]

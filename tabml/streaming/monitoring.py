@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tabml.functions.missing import nan_to_null
 from tabml.functions.scores import f1_from, safe_ratio
-from tabml.sources.stored import StoredModel, best_model, new_work_path
+from tabml.sources.outputs import new_work_path
+from tabml.sources.stored import StoredModel, best_model
 from tabml.sources.survey import ID, OUTCOMES, TRAIN
 
 STATE = ("iyear", "imonth", "probability", "interviewed", "outcome")

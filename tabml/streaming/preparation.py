@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabml.plans.feature_chain import feature_arrays, fitted_on_tables
-from tabml.sources.stored import new_work_path
+from tabml.sources.outputs import new_work_path
 from tabml.sources.survey import TEST
 from tabml.streaming.scoring import run_until_caught_up
 

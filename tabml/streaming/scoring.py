@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.sources.stored import best_model, new_work_path
+from tabml.sources.outputs import new_work_path
+from tabml.sources.stored import best_model
 from tabml.sources.survey import ID, TEST
 
 
