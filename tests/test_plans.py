@@ -54,3 +54,7 @@ def test_value_counts_reads_the_interviews_once(spark, small_dir):
     from tabml.plans import profiling
 
     assert "respondents_train" not in plan_text(profiling.value_counts(spark, small_dir))
+
+
+def test_supervised_terms_join_the_labels_once(spark, small_dir):
+    assert "respondents_train" not in plan_text(preparation.poly_supervised(spark, small_dir))
