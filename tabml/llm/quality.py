@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -27,6 +28,8 @@ TELLING_WORDS = 200
 ROUNDS = 4
 SURE = 0.98
 REJECT_BELOW = 0.5
+# Documents whose features are held at once; a batch from Spark has up to 10,000.
+AT_ONCE = 500
 _SLOTS = 32
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -50,8 +53,11 @@ def metadata_view(source: str | None, lang: str | None, text: str | None) -> np.
     return out
 
 
-def _views(text: pd.Series, source: pd.Series, lang: pd.Series, telling: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return np.stack([text_view(t, telling) for t in text]), np.stack([metadata_view(*r) for r in zip(source, lang, text)])
+def _views(text: pd.Series, source: pd.Series, lang: pd.Series, telling: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both views of all documents, of ``AT_ONCE`` documents at a time, so that a task needs little memory."""
+    for at in range(0, len(text), AT_ONCE):
+        t, s, g = (c.iloc[at:at + AT_ONCE] for c in (text, source, lang))
+        yield np.stack([text_view(x, telling) for x in t]), np.stack([metadata_view(*r) for r in zip(s, g, t)])
 
 
 @dataclass
@@ -128,7 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCS, unl
     telling = telling_words(rows, known)
     other = draw(rows.select("doc_id").join(marks, "doc_id", "left_anti").where("doc_id is not null"), "doc_id", unlabelled)
     ids = known.unionByName(other.withColumn("_quality", F.lit(None).cast("int"))).distinct()
-    seen = F.pandas_udf(lambda t, s, g: pd.Series(list(np.concatenate(_views(t, s, g, telling), 1).astype(np.float32))), "array<float>")
+    seen = F.pandas_udf(lambda t, s, g: pd.Series([x for v in _views(t, s, g, telling) for x in np.concatenate(v, 1).astype(np.float32)], dtype=object),
+                        "array<float>")
     got = rows.join(F.broadcast(ids), "doc_id").select("doc_id", "_quality", seen("text", "source", "lang").alias("x")).toArrow().sort_by("doc_id")
     y = got["_quality"].to_numpy().astype(float)
     if not 0 < np.nansum(y) < (~np.isnan(y)).sum():
@@ -141,7 +148,8 @@ def quality_score(telling: list[str], models: tuple[Logistic, Logistic, Logistic
     """A column function of (text, source, lang): calibrated scores of both views and the combined probability of good quality."""
     @F.pandas_udf("text_score double, metadata_score double, quality double")
     def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        logits = np.column_stack([m.logit(v) for m, v in zip(models, _views(text, source, lang, telling))])
+        logits = np.concatenate([np.empty((0, 2)), *[np.column_stack([m.logit(v) for m, v in zip(models, views)])
+                                                     for views in _views(text, source, lang, telling)]])
         alone = 1 / (1 + np.exp(-logits))
         return pd.DataFrame({"text_score": alone[:, 0], "metadata_score": alone[:, 1], "quality": 1 / (1 + np.exp(-models[2].logit(logits)))})
 

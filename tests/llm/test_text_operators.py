@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -237,6 +238,12 @@ def test_quality_classifier_rejects_junk_and_keeps_clean_texts(spark):
     assert quality.drop_low_quality(docs, labels.where("quality = 1")).count() == 362
 
 
+def test_quality_features_are_held_for_few_documents_at_once():
+    column = pd.Series(["some words"] * 1201)
+    sizes = [len(text) for text, _ in quality._views(column, column, column, ["some"])]
+    assert sum(sizes) == 1201 and max(sizes) <= quality.AT_ONCE
+
+
 def test_quality_classifier_rejects_toxic_texts(spark):
     # Made-up texts; "grobble" stands for an insult.
     rng = random.Random(2)
