@@ -13,6 +13,8 @@ Rows are first compressed: identical design rows (with the same label and
 group) collapse into one row with a multiplicity ``n``.  Survey answers are
 coded, so this shrinks the table by orders of magnitude at scale while every
 sum stays exact; a design without repeats simply keeps multiplicity 1.
+A pass scores equal rows of all labels and groups once, so its cost depends on
+the number of different designs and not on the number of folds.
 
 Model membership is given by a ``holdout`` group per model: a model trains
 on rows whose group differs from its holdout and validates on rows in it.
@@ -122,6 +124,9 @@ class Block:
         x[self.plain] = self.columns
         return x
 
+    def __len__(self) -> int:
+        return len(self.y)
+
     def runs(self) -> np.ndarray:
         """Where rows of another class or group begin, and the end."""
         new = (self.y[1:] != self.y[:-1]) | (self.g[1:] != self.g[:-1])
@@ -172,6 +177,62 @@ def partial_sums(block: Block, w: np.ndarray, holdout: np.ndarray, losses: bool
     return np.concatenate([g1.ravel(), g0.ravel(), *[np.broadcast_to(acc[k], m) for k in _SCALARS]])
 
 
+@dataclass
+class CountedBlock:
+    """The different design rows of a sorted table, with their numbers by class and group."""
+
+    x: np.ndarray       # (features, rows)
+    groups: np.ndarray
+    ones: np.ndarray    # (rows, groups): rows of class 1
+    zeros: np.ndarray   # the same of class 0
+
+    @classmethod
+    def of(cls, mat: np.ndarray) -> CountedBlock:
+        """From rows of features, class, group and multiplicity, equal features next to each other."""
+        x, (y, g, n) = mat[:, :-3], mat[:, -3:].T
+        new = np.concatenate([[True], (x[1:] != x[:-1]).any(axis=1)])
+        groups, group = np.unique(g, return_inverse=True)
+        counts = np.zeros((2, new.sum(), len(groups)))
+        np.add.at(counts, ((y == 1.0).astype(int), np.cumsum(new) - 1, group), n)
+        return cls(x[new].T.copy(), groups, counts[1], counts[0])
+
+    def __len__(self) -> int:
+        return self.x.shape[1]
+
+
+def counted_sums(block: CountedBlock, w: np.ndarray, holdout: np.ndarray, losses: bool = True) -> np.ndarray:
+    """``partial_sums`` of a block of different rows with their numbers."""
+    d, m = w.shape
+    g1, g0, acc = np.zeros((d, m)), np.zeros((d, m)), {k: np.zeros(m) for k in _SCALARS}
+    sharing = [(np.flatnonzero(holdout == h), (block.groups != h).astype(float)) for h in np.unique(holdout)]
+    size = max(256, CACHED_VALUES // m)
+    for start in range(0, block.x.shape[1], size):
+        x, ones, zeros = block.x[:, start:start + size], block.ones[start:start + size], block.zeros[start:start + size]
+        z = x.T @ w
+        p = 1.0 / (1.0 + np.exp(-np.clip(z, -Z_CLIP, Z_CLIP)))
+        if losses:
+            log_p, log_q, soft, hit = np.log(p + LOG_EPS), np.log(1.0 - p + LOG_EPS), np.logaddexp(0.0, z), (p >= 0.5).astype(float)
+        for models, trains in sharing:  # models with the same holdout use the same rows
+            n1, n0 = ones @ trains, zeros @ trains
+            g1[:, models] += (x * n1) @ (p[:, models] - 1.0)
+            g0[:, models] += (x * n0) @ p[:, models]
+            acc["n1"][models] += n1.sum()
+            acc["n0"][models] += n0.sum()
+            if not losses:
+                continue
+            v1, v0 = ones @ (1.0 - trains), zeros @ (1.0 - trains)
+            for part, a, b in (("t", n1, n0), ("v", v1, v0)):
+                hits = a @ hit[:, models]
+                acc[f"loss_{part}"][models] -= a @ log_p[:, models] + b @ log_q[:, models]
+                acc[f"sp_{part}"][models] += (a + b) @ soft[:, models] - a @ z[:, models]
+                acc[f"tp_{part}"][models] += hits
+                acc[f"fp_{part}"][models] += b @ hit[:, models]
+                acc[f"fn_{part}"][models] += a.sum() - hits
+            acc["nv"][models] += v1.sum() + v0.sum()
+            acc["nv1"][models] += v1.sum()
+    return np.concatenate([g1.ravel(), g0.ravel(), *[acc[k] for k in _SCALARS]])
+
+
 def _block_fn(features: list[str]):
     """Arrow batches of (features…, y, g, n) → one float64 matrix per batch, as bytes."""
     cols = [*features, "y", "g", "n"]
@@ -207,17 +268,20 @@ class GradientData:
                            F.col(label).cast("double").alias("y"), g.alias("g"))
         if compress:
             base = base.groupBy(*self.features, "y", "g").agg(F.count(F.lit(1)).cast("double").alias("n"))
+            # Equal designs of all classes and groups come to lie next to each other.
+            base = base.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.features).sortWithinPartitions(*self.features)
         else:
             base = base.withColumn("n", F.lit(1.0))
         self.rows = base.persist(StorageLevel.MEMORY_AND_DISK)
         width = len(self.features) + 3
+        block, self._sums = (CountedBlock, counted_sums) if compress else (Block, partial_sums)
         blocks = self.rows.mapInArrow(_block_fn(self.features), "rows long, block binary").rdd.map(
-            lambda r: Block.of(np.frombuffer(r["block"], dtype=np.float64).reshape(r["rows"], width))
+            lambda r: block.of(np.frombuffer(r["block"], dtype=np.float64).reshape(r["rows"], width))
         )
         self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self.blocks.context.getCheckpointDir():
             self.blocks.checkpoint()
-        self.n_rows = int(self.blocks.map(lambda b: len(b.y)).sum())
+        self.n_rows = int(self.blocks.map(len).sum())
         self._views: dict[int, object] = {}
         self.passes = 0
 
@@ -243,8 +307,8 @@ class GradientData:
         holdout = np.asarray(holdout, dtype=np.int64)
         d, m = w.shape
         size = 2 * d * m + len(_SCALARS) * m
-        blocks = self._tasks_for(m)
-        sums = blocks.map(lambda b: partial_sums(b, w, holdout, losses))
+        blocks, of_block = self._tasks_for(m), self._sums
+        sums = blocks.map(lambda b: of_block(b, w, holdout, losses))
         if blocks.getNumPartitions() > TREE_ABOVE:
             total = sums.treeAggregate(np.zeros(size), np.add, np.add, depth=2)
         else:

@@ -3,12 +3,16 @@
 Every shuffle is an order by a seeded hash of the id (ties by id), so results
 do not depend on partitioning and can be recomputed in any SQL engine.  Ranks
 in that order come from bucketed running totals (``global_rank``), never from
-a window over the whole table.
+a window over the whole table.  Splits and folds need only the few rows at which
+a part begins (``rows_at_ranks``): every row then finds its part by itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import bisect
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.hashing import seeded_hash
@@ -16,11 +20,42 @@ from tabml.operators.ordered import global_rank
 from tabml.sources.survey import ID
 
 
-def hash_ranked(rows: DataFrame, seed: int = 42, group_cols: list[str] | None = None,
-                name: str = "rank") -> DataFrame:
-    """Add a zero-based rank by (seeded hash of the id, id), within ``group_cols``."""
-    keyed = rows.withColumn("_h", seeded_hash(ID, seed))
-    return global_rank(keyed, ["_h", ID], group_cols, name).drop("_h")
+# Hashes have 32 bits; rows are first counted by the leading ones.
+HASH_BITS, LEADING_BITS = 32, 12
+
+
+def rows_at_ranks(rows: DataFrame, ranks: dict, group: Column, seed: int) -> dict[object, list[tuple[int, int]]]:
+    """Per group, the (seeded hash, id) at the wanted zero-based ranks in that order; ranks beyond its rows are left out.
+
+    One aggregate counts the rows by the first bits of their hash. Only rows that share these bits with a wanted one are ordered.
+    """
+    keyed = rows.select(group.alias("_c"), F.coalesce(seeded_hash(ID, seed), F.lit(0)).alias("_h"), F.col(ID).alias("_id")).withColumn(
+        "_b", F.shiftright("_h", HASH_BITS - LEADING_BITS))
+    sizes: dict[object, list[tuple[int, int]]] = {}
+    for r in keyed.groupBy("_c", "_b").count().orderBy("_b").collect():
+        sizes.setdefault(r["_c"], []).append((r["_b"], r["count"]))
+    wanted = []
+    for c, found in sizes.items():
+        ends = list(itertools.accumulate(n for _, n in found))
+        for rank in ranks.get(c, []):
+            if rank < ends[-1]:
+                i = bisect.bisect_right(ends, rank)
+                wanted.append((c, found[i][0], rank - ends[i] + found[i][1] + 1))
+    if not wanted:
+        return {}
+    places = rows.sparkSession.createDataFrame(wanted, keyed.select("_c", "_b").withColumn("_r", F.lit(1)).schema)
+    near = keyed.join(F.broadcast(places.select("_c", "_b").distinct()), ["_c", "_b"])
+    ranked = near.withColumn("_r", F.row_number().over(Window.partitionBy("_c", "_b").orderBy("_h", "_id")))
+    at: dict[object, list[tuple[int, int]]] = {}
+    for r in ranked.join(F.broadcast(places), ["_c", "_b", "_r"]).collect():
+        at.setdefault(r["_c"], []).append((r["_h"], r["_id"]))
+    return {c: sorted(found) for c, found in at.items()}
+
+
+def parts_begun(starts: list[tuple[int, int]]) -> Column:
+    """How many of the ``starts``, as (seeded hash, id), come before a row, whose hash is in ``_h``, or are that row."""
+    h = F.col("_h")
+    return sum((F.coalesce((h > at) | ((h == at) & (F.col(ID) >= first)), F.lit(False)).cast("int") for at, first in starts), F.lit(0))
 
 
 def id_ranked(rows: DataFrame, name: str = "rank") -> DataFrame:
@@ -39,30 +74,27 @@ def first_by_hash(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
 
 
 def holdout_parts(rows: DataFrame, share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``part``: the first max(1, ⌊share·N⌋) rows by hash are 'validation'."""
-    total = rows.count()
-    cut = max(1, int(share * total))
-    ranked = hash_ranked(rows, seed)
-    return ranked.withColumn(
-        "part", F.when(F.col("rank") < cut, "validation").otherwise("train")
-    ).drop("rank")
-
-
-def fold_of(rank: Column, size: Column, k: int) -> Column:
-    """Fold 0..k-1 of a zero-based rank when ``size`` rows are cut into k parts,
-    the first (size mod k) parts one row longer."""
-    q = F.floor(size / k)
-    rem = size % k
-    long_rows = rem * (q + 1)
-    return F.when(rank < long_rows, F.floor(rank / (q + 1))).otherwise(
-        rem + F.floor((rank - long_rows) / F.greatest(q, F.lit(1)))
-    ).cast("int")
+    """Add ``part``: the first max(1, ⌊share·N⌋) rows by hash are 'validation'.  Ids are unique; no row is shuffled."""
+    cut = max(1, int(share * rows.count()))
+    starts = rows_at_ranks(rows, {0: [cut]}, F.lit(0), seed).get(0, [])
+    part = F.when(parts_begun(starts) == 0, "validation").otherwise("train")
+    return rows.withColumn("_h", seeded_hash(ID, seed)).withColumn("part", part).drop("_h")
+
+
+def fold_starts(size: int, k: int) -> list[int]:
+    """The zero-based ranks at which parts 1..k-1 begin when ``size`` rows are cut into k parts, the first (size mod k) one row longer."""
+    q, longer = divmod(size, k)
+    return [j * q + min(j, longer) for j in range(1, k)]
 
 
 def stratified_folds(rows: DataFrame, label: str = "y", k: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``fold``: within each class, rows by hash cut in order into k parts."""
-    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
-    ranked = hash_ranked(rows, seed, [label], "_r")
-    return ranked.join(F.broadcast(sizes), label).withColumn(
-        "fold", fold_of(F.col("_r"), F.col("_size"), k)
-    ).drop("_r", "_size")
+    """Add ``fold``: within each class, rows by hash cut in order into k parts.
+
+    Ids are unique; rows without a class are left out.  No row is shuffled.
+    """
+    sizes = {r[label]: r["count"] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    starts = rows_at_ranks(rows, {c: fold_starts(n, k) for c, n in sizes.items()}, F.col(label), seed)
+    fold = F.lit(0)
+    for c, at in starts.items():
+        fold = F.when(F.col(label) == c, parts_begun(at)).otherwise(fold)
+    return rows.where(F.col(label).isNotNull()).withColumn("_h", seeded_hash(ID, seed)).withColumn("fold", fold.cast("int")).drop("_h")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml.functions.scores import f1_from, safe_ratio, sigmoid
-from tabml.operators.design import DesignRecipe, apply_design, fit_design
+from tabml.operators.design import DESIGN_ANSWERS, DesignRecipe, apply_design, fit_design
 from tabml.operators.evaluate import best_thresholds, score_counts, threshold_sweep
 from tabml.operators.gradient import GradientData
 from tabml.operators.linear import (
@@ -28,6 +28,7 @@ from tabml.operators.linear import (
 )
 from tabml.operators.sampling import holdout_parts
 from tabml.operators.trainers import EarlyStop, ModelSpec, probe_curvature, train_accelerated, train_models
+from tabml.sources.outputs import written
 from tabml.sources.survey import ID, labelled_rows
 
 # Default training settings: the L2 strength, the number of full-batch steps and the
@@ -38,9 +39,14 @@ GAMMA = 1.0
 W0_LEAD, W0_REST = -0.5, 0.1
 
 
+def design_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """respondent_id, y and the answers of the design: joined once, as every job reads them several times."""
+    return written(labelled_rows(spark, data_dir).select(ID, "y", *DESIGN_ANSWERS), "design-answers")
+
+
 def labelled_design(spark: SparkSession, data_dir: str) -> tuple[DesignRecipe, DataFrame]:
     """Recipe fitted on all labelled rows, and (respondent_id, y, design…)."""
-    rows = labelled_rows(spark, data_dir)
+    rows = design_answers(spark, data_dir)
     recipe = fit_design(rows)
     return recipe, apply_design(rows, recipe, [ID, "y"])
 
@@ -220,7 +226,7 @@ def split_design(spark: SparkSession, data_dir: str, fit_on_train: bool = False)
 
     With ``fit_on_train`` the design statistics come from the training part only.
     """
-    rows = holdout_parts(labelled_rows(spark, data_dir)).withColumn(
+    rows = holdout_parts(design_answers(spark, data_dir)).withColumn(
         "g", F.when(F.col("part") == "validation", 1).otherwise(0)
     )
     recipe = fit_design(rows.filter(F.col("g") == 0) if fit_on_train else rows)
