@@ -25,3 +25,9 @@ def test_many_repeated_ids_are_not_broadcast(interviews, monkeypatch):
     rows = survey.distinct_in_place(interviews)
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert rows.count() == 500
+
+
+def test_a_table_in_a_few_tasks_less_than_cores_stays_in_place(spark):
+    tasks = spark.sparkContext.defaultParallelism - 1
+    rows = spark.range(0, 500, 1, max(tasks, 1)).withColumnRenamed("id", survey.ID)
+    assert survey.distinct_in_place(rows) is rows
