@@ -23,7 +23,7 @@ from tabml.plans.selection import (
     train_candidates,
 )
 from tabml.sources.outputs import new_work_path, save
-from tabml.sources.survey import ID, labelled_rows, read_table
+from tabml.sources.survey import ID, TRAIN, distinct_by_id, outcome_rows, read_table, with_nulls_for_nan
 
 SETTINGS = ["lambda_", "gamma", "max_iters", "optimizer", "schedule"]
 RUN = ["n_folds", "data_key"]
@@ -32,10 +32,15 @@ SCHEMA = ("lambda_ double, gamma double, max_iters int, optimizer string, schedu
 
 
 def data_key(spark: SparkSession, data_dir: str) -> str:
-    """Names the labelled interviews: their number and the XOR of their rows' hashes, whatever their order."""
-    rows = labelled_rows(spark, data_dir)
-    named = [F.concat(F.lit(f"{c}="), F.col(f"`{c}`").cast("string")) for c in sorted(rows.columns)]
-    n, mix = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*named))).first()
+    """Names the labelled interviews: their number and the XOR of their rows' hashes, whatever their order.
+
+    Each interview is hashed where it is read, so only ids and hashes are joined to the outcomes.
+    """
+    table = with_nulls_for_nan(read_table(spark, data_dir, TRAIN))
+    named = [F.concat(F.lit(f"{c}="), F.col(f"`{c}`").cast("string")) for c in sorted(table.columns)]
+    answers = distinct_by_id(table.select(ID, F.xxhash64(*named).alias("answers")))
+    labelled = answers.join(outcome_rows(spark, data_dir), ID)
+    n, mix = labelled.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("answers", F.when(F.col("outcome") == 1, 1).otherwise(0)))).first()
     return f"{n}-{(mix or 0) & (1 << 64) - 1:016x}"
 
 
