@@ -24,12 +24,26 @@ from tabml.sources.survey import ID
 HASH_BITS, LEADING_BITS = 32, 12
 
 
+def hash_name(seed: int = 42) -> str:
+    """The column in which rows can bring their seeded hash along."""
+    return f"_hash_{seed}"
+
+
+def with_hash(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Add the seeded hash of the id, so that a stored table holds it and splits needn't compute it again."""
+    return rows.withColumn(hash_name(seed), seeded_hash(ID, seed))
+
+
+def _hash_of(rows: DataFrame, seed: int) -> Column:
+    return F.col(hash_name(seed)) if hash_name(seed) in rows.columns else seeded_hash(ID, seed)
+
+
 def rows_at_ranks(rows: DataFrame, ranks: dict, group: Column, seed: int) -> dict[object, list[tuple[int, int]]]:
     """Per group, the (seeded hash, id) at the wanted zero-based ranks in that order; ranks beyond its rows are left out.
 
     One aggregate counts the rows by the first bits of their hash. Only rows that share these bits with a wanted one are ordered.
     """
-    keyed = rows.select(group.alias("_c"), F.coalesce(seeded_hash(ID, seed), F.lit(0)).alias("_h"), F.col(ID).alias("_id")).withColumn(
+    keyed = rows.select(group.alias("_c"), F.coalesce(_hash_of(rows, seed), F.lit(0)).alias("_h"), F.col(ID).alias("_id")).withColumn(
         "_b", F.shiftright("_h", HASH_BITS - LEADING_BITS))
     sizes: dict[object, list[tuple[int, int]]] = {}
     for r in keyed.groupBy("_c", "_b").count().orderBy("_b").collect():
@@ -78,7 +92,7 @@ def holdout_parts(rows: DataFrame, share: float = 0.2, seed: int = 42) -> DataFr
     cut = max(1, int(share * rows.count()))
     starts = rows_at_ranks(rows, {0: [cut]}, F.lit(0), seed).get(0, [])
     part = F.when(parts_begun(starts) == 0, "validation").otherwise("train")
-    return rows.withColumn("_h", seeded_hash(ID, seed)).withColumn("part", part).drop("_h")
+    return rows.withColumn("_h", _hash_of(rows, seed)).withColumn("part", part).drop("_h")
 
 
 def fold_starts(size: int, k: int) -> list[int]:
@@ -97,4 +111,4 @@ def stratified_folds(rows: DataFrame, label: str = "y", k: int = 5, seed: int =
     fold = F.lit(0)
     for c, at in starts.items():
         fold = F.when(F.col(label) == c, parts_begun(at)).otherwise(fold)
-    return rows.where(F.col(label).isNotNull()).withColumn("_h", seeded_hash(ID, seed)).withColumn("fold", fold.cast("int")).drop("_h")
+    return rows.where(F.col(label).isNotNull()).withColumn("_h", _hash_of(rows, seed)).withColumn("fold", fold.cast("int")).drop("_h")

@@ -26,7 +26,7 @@ from tabml.operators.linear import (
     sgd_rows,
     solve_ridge,
 )
-from tabml.operators.sampling import holdout_parts
+from tabml.operators.sampling import holdout_parts, with_hash
 from tabml.operators.trainers import EarlyStop, ModelSpec, probe_curvature, train_accelerated, train_models
 from tabml.sources.outputs import written
 from tabml.sources.survey import ID, labelled_rows
@@ -39,9 +39,13 @@ GAMMA = 1.0
 W0_LEAD, W0_REST = -0.5, 0.1
 
 
-def design_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """respondent_id, y and the answers of the design: joined once, as every job reads them several times."""
-    return written(labelled_rows(spark, data_dir).select(ID, "y", *DESIGN_ANSWERS), "design-answers")
+def design_answers(spark: SparkSession, data_dir: str, to_split: bool = False) -> DataFrame:
+    """respondent_id, y and the answers of the design: joined once, as every job reads them several times.
+
+    Rows ``to_split`` also hold the hash by which they are split.
+    """
+    rows = labelled_rows(spark, data_dir).select(ID, "y", *DESIGN_ANSWERS)
+    return written(with_hash(rows) if to_split else rows, "design-answers")
 
 
 def labelled_design(spark: SparkSession, data_dir: str) -> tuple[DesignRecipe, DataFrame]:
@@ -226,7 +230,7 @@ def split_design(spark: SparkSession, data_dir: str, fit_on_train: bool = False)
 
     With ``fit_on_train`` the design statistics come from the training part only.
     """
-    rows = holdout_parts(design_answers(spark, data_dir)).withColumn(
+    rows = holdout_parts(design_answers(spark, data_dir, to_split=True)).withColumn(
         "g", F.when(F.col("part") == "validation", 1).otherwise(0)
     )
     recipe = fit_design(rows.filter(F.col("g") == 0) if fit_on_train else rows)

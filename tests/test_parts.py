@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from tabml.operators.sampling import holdout_parts, stratified_folds
+from tabml.operators.sampling import hash_name, holdout_parts, stratified_folds, with_hash
 
 
 def order(i):
@@ -39,3 +39,12 @@ def test_holdout_of_a_plain_sort_without_a_shuffle(spark):
         assert not shuffles(got)
         held = {r["respondent_id"] for r in got.where("part = 'validation'").collect()}
         assert held == set(sorted(range(n), key=order)[:max(1, n // 5)]) and got.count() == n
+
+
+def test_a_stored_hash_is_not_computed_again(spark):
+    rows = spark.range(500).selectExpr("id AS respondent_id", "CAST(id % 3 = 0 AS INT) AS y")
+    stored = spark.createDataFrame(with_hash(rows).collect(), f"respondent_id long, y int, {hash_name()} long")
+    for split in (stratified_folds, holdout_parts):
+        got = split(stored)
+        assert "md5" not in got._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(got.drop(hash_name()).collect()) == sorted(split(rows).collect())

@@ -1,7 +1,9 @@
 """Physical-plan properties: scoring is map-only, scans read only the needed columns."""
 
+from tabml.operators.design import apply_design
 from tabml.plans import preparation, scoring
 from tabml.plans.modelling import labelled_design
+from tabml.sources.survey import labelled_rows
 
 
 def plan_text(df) -> str:
@@ -22,7 +24,9 @@ def test_unit_job_reads_only_its_columns(spark, small_dir):
 
 def test_design_transform_adds_no_shuffle_to_its_input(spark, small_dir):
     recipe, design = labelled_design(spark, small_dir)
-    plan = plan_text(design)
+    # the design is stored, so reading it again repeats neither the join nor its shuffles
+    assert plan_text(design).count("Exchange") == 0
+    plan = plan_text(apply_design(labelled_rows(spark, small_dir), recipe, ["respondent_id", "y"]))
     # the two de-duplications shuffle by id once each; the join and the design projection add none
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Python" not in plan
