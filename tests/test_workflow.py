@@ -9,7 +9,7 @@ from tabml.operators.sampling import first_by_hash
 from tabml.plans import feature_chain
 from tabml.plans.profiling import _band, weighted_prevalence
 from tabml.plans.selection import tune
-from tabml.plans import workflow
+from tabml.plans import selection, workflow
 from tabml.plans.workflow import prepared_design, retrain_from_settings, train_and_predict
 from tabml.sources.stored import load_models, with_scores
 from tabml.sources import survey
@@ -116,7 +116,10 @@ def test_study_sums_up_its_parts(spark, small_dir, monkeypatch):
             parts[name] = job(spark, data_dir, **settings, **short).cache()
             return parts[name]
         monkeypatch.setattr(workflow, name, run)
+    reads = []
+    monkeypatch.setattr(selection, "design_answers", lambda *a, read=selection.design_answers, **k: reads.append(a) or read(*a, **k))
     got = workflow.model_study(spark, small_dir).toPandas().set_index("item")
+    assert len(reads) == 1  # all parts train on one design
     grid, sweep, curves = (parts[n].toPandas() for n in ("train_val_grid", "model_sweep", "learning_curves"))
 
     top = grid.sort_values(["val_mean", "gamma", "lambda_"], ascending=[False, True, True]).iloc[0]
