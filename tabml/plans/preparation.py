@@ -514,32 +514,39 @@ QUESTION_ROLES = [("cholesterol", YES_NO_LEVELS), ("diabetes", FOUR_LEVELS), ("b
 
 def role_profile(rows: DataFrame, feats: list[str]) -> DataFrame:
     """Per answer, after the light pre-clean: the range shares, median, population
-    std and level counts the role rules score on (one row per feature)."""
-    rule = fit_soft_clean(rows, feats)
-    zero = F.col("_zero")
+    std and level counts the role rules score on (one row per feature).
+
+    The rows are read once, to count the values of each answer; all else comes from these counts.
+    """
+    raw = long_values(rows, feats).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    rule = fit_soft_clean(raw, feats, counted=True)
     flags = rows.sparkSession.createDataFrame([(c, bool(rule[c])) for c in feats], "feature string, _zero boolean")
-    long = long_values(rows, feats).join(F.broadcast(flags), "feature").select(
-        ID, "feature", soft_clean_expr(F.col("value"), zero).alias("value")
-    )
-    v = F.col("value")
+    clean = raw.join(F.broadcast(flags), "feature").select("feature", soft_clean_expr(F.col("value"), F.col("_zero")).alias("value"), "n")
+    counts = clean.groupBy("feature", "value").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    med = exact_quantiles(counts, {"median": 0.5})
+
+    v, n = F.col("value"), F.col("n")
+    present = F.sum(F.when(v.isNotNull(), n))
 
     def share(lo, hi):
-        return F.avg(F.when(v.isNotNull(), ((v >= lo) & (v <= hi)).cast("double")))
+        return F.sum(F.when(v.isNotNull(), F.when((v >= lo) & (v <= hi), n).otherwise(0))) / present
 
-    agg = long.groupBy("feature").agg(
-        F.count(v).alias("n"),
+    # Distances from the median keep the sums exact for whole-number answers, so equal columns get equal scores.
+    off = v - F.col("median")
+    mean_off = F.sum(n * off) / present
+    agg = counts.join(F.broadcast(med), "feature", "left").groupBy("feature").agg(
+        F.coalesce(present, F.lit(0)).alias("n"),
         share(*AGE_RANGE).alias("age_share"),
         share(*WEIGHT_RANGE).alias("weight_share"),
         share(*METRIC_RANGE).alias("metric_share"),
         share(*HEIGHT_RANGE).alias("height_share"),
-        F.stddev_pop(v).alias("std"),
-        F.count_distinct(v).alias("levels"),
-        F.count_distinct(F.when(v.isin(*YES_NO_LEVELS), v)).alias("yes_no_levels"),
-        F.count_distinct(F.when(v.isin(*FOUR_LEVELS), v)).alias("four_levels"),
+        F.when(present > 0, F.sqrt(F.greatest(F.sum(n * off * off) / present - mean_off * mean_off, F.lit(0.0)))).alias("std"),
+        F.count(v).alias("levels"),
+        F.count(F.when(v.isin(*YES_NO_LEVELS), v)).alias("yes_no_levels"),
+        F.count(F.when(v.isin(*FOUR_LEVELS), v)).alias("four_levels"),
+        F.first("median").alias("median"),
     )
-    vc = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    med = exact_quantiles(vc, {"median": 0.5})
-    return agg.join(med, "feature", "left").withColumn("position", feature_position(feats))
+    return materialized(agg.withColumn("position", feature_position(feats)), counts, raw)
 
 
 def guess_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
